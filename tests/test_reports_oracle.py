@@ -1,0 +1,32 @@
+"""The cleansing and report jobs agree with independent SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same, duck
+from vitrine.jobs import cleansed, cleansed_sql
+
+CASES = [
+    ("clean_customers", cleansed.clean_customers, cleansed_sql.CLEAN_CUSTOMERS_SQL, ["id_cliente"]),
+    ("clean_products", cleansed.clean_products, cleansed_sql.CLEAN_PRODUCTS_SQL, ["id_produto"]),
+    ("clean_transactions", cleansed.clean_transactions, cleansed_sql.CLEAN_TRANSACTIONS_SQL, ["id_transacao"]),
+    ("customer_summary", cleansed.customer_summary, cleansed_sql.CUSTOMER_SUMMARY_SQL, ["id_cliente"]),
+    ("product_performance", cleansed.product_performance, cleansed_sql.PRODUCT_PERFORMANCE_SQL, ["id_produto"]),
+    ("category_sales", cleansed.category_sales, cleansed_sql.CATEGORY_SALES_SQL, ["categoria", "subcategoria"]),
+    ("daily_sales", cleansed.daily_sales, cleansed_sql.DAILY_SALES_SQL, ["data_venda"]),
+    ("customer_lifetime_value", cleansed.customer_lifetime_value, cleansed_sql.CUSTOMER_LIFETIME_VALUE_SQL,
+     ["id_cliente"]),
+    ("inventory_status", cleansed.inventory_status, cleansed_sql.INVENTORY_STATUS_SQL, ["id_produto"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, sf001, name, job, sql, key):
+    assert_same(job(spark, sf001), duck(sf001, sql), key=key)
+
+
+@pytest.mark.parametrize("name,job,sql,key", CASES[:3], ids=[c[0] for c in CASES[:3]])
+def test_matches_sql_on_odd_rows(spark, data_dir, name, job, sql, key):
+    root = f"{data_dir}/odd"
+    assert_same(job(spark, root), duck(root, sql), key=key)
