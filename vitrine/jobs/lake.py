@@ -66,3 +66,9 @@ class Lake:
 
     def transactions(self, now: dt.datetime | None = None) -> DataFrame:
         return cleanse.clean_transactions(self.raw_transactions, now or self.now)
+
+
+def latest_notice(landed: DataFrame) -> dt.datetime:
+    """Newest notification instant of the landed files; the default load instant of a batch load."""
+    micros = landed.agg(F.max(F.unix_micros("recebido_em")).alias("m")).first()["m"]
+    return from_micros(micros) if micros is not None else dt.datetime.now(dt.timezone.utc)
