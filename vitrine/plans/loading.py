@@ -4,6 +4,7 @@ publishing the reports as views."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ def load_id(batch: Column, name: Column) -> Column:
 
 
 def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: dt.datetime, batch: str,
-           skip_known: bool = False) -> DataFrame:
+           skip_known: bool = False, on_raw_written: Callable[[str], None] | None = None) -> DataFrame:
     """Load landed files into the raw tables and record them in the manifest.
 
     Every distinct file name is one file. Records of 'sucesso' files become raw
@@ -37,6 +38,8 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: d
     the manifest last. ``batch`` names this load attempt; rerunning the same
     batch overwrites its own partitions, so it adds no duplicate rows. With
     ``skip_known`` files already in the manifest are not loaded again.
+    ``on_raw_written`` is called with the batch key between the raw write and
+    the manifest write (for monitoring, or to stop a load at that point).
     Returns the manifest rows of this batch.
     """
     files = landing.announced_files(landed)
@@ -61,6 +64,8 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: d
                     .withColumnRenamed("nome_arquivo", "_source_file")
                     .withColumnRenamed("primeiro_aviso", "_file_mtime"))
             lake.write_raw(entity, rows)
+        if on_raw_written is not None:
+            on_raw_written(batch)
         lake.write_manifest(manifest.select(*landing.MANIFEST_COLUMNS, "_load_id", "carregado_em"), batch)
     finally:
         manifest.unpersist()

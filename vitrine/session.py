@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,9 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for a job's tables."""
+    """A new, unique (not yet existing) folder path under the checkpoint root for a job's tables."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/vitrine-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/vitrine-work/{name}-{uuid.uuid4().hex[:12]}"
