@@ -124,3 +124,30 @@ def merge_loads_into_silver(spark: SparkSession, root: str) -> DataFrame:
     merged = loading.merge_new_loads(store.snapshot("transacoes"), lake.raw_transactions, cutoff, lake.now)
     store.write_snapshot("transacoes", merged)
     return store.snapshot("transacoes")
+
+
+# Records per exported file at most, on average; the file count grows with the tables.
+RECORDS_PER_FILE = 5_000
+SYNTH_SEED = 42
+
+
+def export_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleansed tables as upload files of one envelope each; one row per file with its counts."""
+    from vitrine.sources.envelopes import write_envelopes
+
+    lake = Lake(spark, root)
+    c = lake.customers().drop("atualizado_em")
+    p = lake.products().drop("atualizado_em", "margem_lucro")
+    t = lake.transactions().drop("atualizado_em")
+    total = c.count() + p.count() + t.count()
+    n_files = max(1, -(-total // RECORDS_PER_FILE))
+    return write_envelopes(spark, c, p, t, scratch_path(spark, "export"), n_files)
+
+
+def synth_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """As many seeded synthetic sales as there are cleansed sales, over the cleansed customers and products."""
+    from vitrine.plans.synth import synth_transactions as generate
+
+    lake = Lake(spark, root)
+    n = lake.transactions().count()
+    return generate(lake.customers(), lake.products(), max(n, 1), SYNTH_SEED, lake.now)
