@@ -37,6 +37,8 @@ NAMES = [
     ("transaction_rule_flags", ["_load_id", "_source_pos"]),
     ("amount_reconciliation", ["_load_id", "_source_pos"]),
     ("profit_margin", ["_load_id", "_source_pos"]),
+    ("customer_identity_components", ["id_cliente"]),
+    ("product_co_purchase", ["produto_a", "produto_b"]),
 ]
 
 

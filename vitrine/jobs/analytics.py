@@ -179,3 +179,11 @@ def approx_category_customers(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return approx.approx_order_value_quantiles(lake.products(), lake.transactions())
+
+
+def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_identity_components(Lake(spark, root).customers())
+
+
+def product_co_purchase(spark: SparkSession, root: str, min_clientes: int = 3) -> DataFrame:
+    return products.product_co_purchase(Lake(spark, root).transactions(), min_clientes)

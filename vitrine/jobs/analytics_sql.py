@@ -304,3 +304,25 @@ SELECT DISTINCT ON (_load_id, _source_pos) _load_id, _source_pos, id_produto, pr
        CASE WHEN preco > 0 AND NOT isnan(preco) AND custo IS NOT NULL
             THEN round((preco - custo) / preco * 10000) / 10000 END AS margem_lucro
 FROM bronze_produtos"""
+
+CUSTOMER_IDENTITY_COMPONENTS_SQL = SILVER_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+m AS (
+  SELECT id_cliente, 'e:' || email AS link FROM silver_clientes WHERE email IS NOT NULL AND email <> ''
+  UNION
+  SELECT id_cliente, 'p:' || regexp_replace(telefone, '[^0-9]', '', 'g') FROM silver_clientes
+  WHERE length(regexp_replace(telefone, '[^0-9]', '', 'g')) >= 8
+),
+e AS (SELECT DISTINCT x.id_cliente AS a, y.id_cliente AS b FROM m x JOIN m y ON x.link = y.link),
+r(node, label) AS (
+  SELECT id_cliente, id_cliente FROM silver_clientes
+  UNION
+  SELECT e.b, r.label FROM r JOIN e ON r.node = e.a
+),
+g AS (SELECT node AS id_cliente, min(label) AS id_grupo FROM r GROUP BY 1)
+SELECT id_cliente, id_grupo, count(*) OVER (PARTITION BY id_grupo) AS tamanho_grupo FROM g"""
+
+PRODUCT_CO_PURCHASE_SQL = SILVER_SQL + """,
+b AS (SELECT DISTINCT id_cliente, id_produto FROM completed)
+SELECT x.id_produto AS produto_a, y.id_produto AS produto_b, count(*) AS clientes
+FROM b x JOIN b y ON x.id_cliente = y.id_cliente AND x.id_produto < y.id_produto
+GROUP BY 1, 2 HAVING count(*) >= 3"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import days_between, month_start, months_between_starts, utc_date
 from vitrine.functions.labels import value_tier
 from vitrine.functions.numeric import round_half_away, safe_ratio
+from vitrine.operators.graph import connected_components
 from vitrine.operators.ranking import count_below, top_k
 from vitrine.plans import rules
 from vitrine.plans.cleanse import completed, normalize_customer
@@ -112,3 +113,21 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     versions = starts.withColumn("valido_ate", F.lead("carregado_em").over(by_time))
     return versions.select("id_cliente", *CUSTOMER_ATTRIBUTES, F.col("carregado_em").alias("valido_de"),
                            "valido_ate", F.col("valido_ate").isNull().alias("atual"))
+
+
+# Phone numbers link customers when their digits are equal and at least this long.
+MIN_PHONE_DIGITS = 8
+
+
+def customer_identity_components(customers: DataFrame, min_phone_digits: int = MIN_PHONE_DIGITS) -> DataFrame:
+    """Group customer keys linked, transitively, by a shared non-empty e-mail or phone digits."""
+    digits = F.regexp_replace(F.col("telefone"), "[^0-9]", "")
+    by_email = customers.filter(F.col("email").isNotNull() & (F.col("email") != "")).select(
+        "id_cliente", F.concat(F.lit("e:"), F.col("email")).alias("_link"))
+    by_phone = customers.filter(F.length(digits) >= min_phone_digits).select(
+        "id_cliente", F.concat(F.lit("p:"), digits).alias("_link"))
+    comps = connected_components(by_email.unionByName(by_phone), "id_cliente", "_link")
+    keyed = customers.select("id_cliente").join(comps, "id_cliente", "left").select(
+        "id_cliente", F.coalesce(F.col("componente"), F.col("id_cliente")).alias("id_grupo"))
+    sizes = keyed.groupBy("id_grupo").agg(F.count(F.lit(1)).alias("tamanho_grupo"))
+    return keyed.join(sizes, "id_grupo").select("id_cliente", "id_grupo", "tamanho_grupo")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import safe_ratio
+from vitrine.operators.pairs import pair_counts
+from vitrine.plans.cleanse import completed
 
 
 def price_realization(performance: DataFrame) -> DataFrame:
@@ -30,3 +32,11 @@ def reorder_alerts(inventory: DataFrame) -> DataFrame:
     return short.select("id_produto", "nome", "categoria", "fornecedor", "quantidade_estoque",
                         "vendido_ultimos_30_dias", "status_estoque",
                         (F.col("vendido_ultimos_30_dias") - F.col("quantidade_estoque")).alias("falta"))
+
+
+def product_co_purchase(tx: DataFrame, min_clientes: int = 3, heavy_basket: int = 1000) -> DataFrame:
+    """Product pairs bought by at least ``min_clientes`` distinct customers (completed sales)."""
+    pairs = pair_counts(completed(tx).select("id_cliente", "id_produto"), "id_cliente", "id_produto",
+                        min_groups=min_clientes, heavy_size=heavy_basket)
+    return pairs.select(F.col("item_a").alias("produto_a"), F.col("item_b").alias("produto_b"),
+                        F.col("groups").alias("clientes"))
