@@ -187,3 +187,23 @@ def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 def product_co_purchase(spark: SparkSession, root: str, min_clientes: int = 3) -> DataFrame:
     return products.product_co_purchase(Lake(spark, root).transactions(), min_clientes)
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    from vitrine.plans import ml
+
+    lake = Lake(spark, root)
+    return ml.customer_segments(reports.customer_lifetime_value(lake.customers(), lake.transactions(), lake.as_of), k)
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    from vitrine.plans import ml
+
+    return ml.product_recommendations(Lake(spark, root).transactions(), k)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import ml
+
+    lake = Lake(spark, root)
+    return ml.demand_forecast(lake.products(), lake.transactions(), lake.as_of)
