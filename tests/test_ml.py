@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -46,11 +44,11 @@ def test_recommendations_beat_chance_on_held_out_purchases(spark, lake):
 
 
 def test_forecast_backtest_beats_zero_forecast(lake):
-    origin = lake.as_of - dt.timedelta(days=90)
+    origin = F.date_sub(lake.as_of, 90)
     fc = ml.demand_forecast(lake.products(), lake.transactions(), origin, settle_days=0)
     day = utc_date("data_transacao")
     actual = (completed(lake.transactions())
-              .filter((day >= F.lit(origin)) & (day < F.lit(origin + dt.timedelta(days=30))))
+              .filter((day >= origin) & (day < F.date_add(origin, 30)))
               .groupBy("id_produto").agg(F.sum("quantidade").alias("y")))
     scored = fc.join(actual, "id_produto", "left").fillna(0, ["y"])
     r = scored.agg(F.sqrt(F.avg(F.pow(F.col("previsao_30_dias") - F.col("y"), 2))).alias("model"),

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.functions.params import days_before
 from vitrine.jobs.lake import Lake
 from vitrine.plans import approx, audit, cleanse, customers, products, reports, sales
 from vitrine.session import scratch_path
 
-# Window before the end of the history used by jobs that compare an earlier state.
-RESTATEMENT_WINDOW = dt.timedelta(days=60)
-# Distance between the two dates of the tier migration report.
-MIGRATION_SPAN = dt.timedelta(days=365)
+# Days before the end of the history of the earlier state that some jobs compare with.
+RESTATEMENT_DAYS = 60
+# Days between the two dates of the tier migration report.
+MIGRATION_DAYS = 365
 
 
-def cutoff(lake: Lake) -> dt.datetime:
-    return lake.now - RESTATEMENT_WINDOW
+def cutoff(lake: Lake):
+    return days_before(lake.now, RESTATEMENT_DAYS)
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,8 @@ def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_migration(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return customers.tier_migration(lake.customers(), lake.transactions(), lake.as_of - MIGRATION_SPAN, lake.as_of)
+    return customers.tier_migration(lake.customers(), lake.transactions(), F.date_sub(lake.as_of, MIGRATION_DAYS),
+                                    lake.as_of)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:

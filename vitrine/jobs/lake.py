@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc_date
+from vitrine.functions.params import Instant
 from vitrine.plans import cleanse
 from vitrine.session import use_utc
 from vitrine.sources import raw
@@ -43,29 +45,31 @@ class Lake:
         return raw.landed_files(self.spark, self.root)
 
     @cached_property
-    def now(self) -> dt.datetime:
-        """End of the raw history: the newest load instant over the three raw tables."""
+    def now(self) -> Column:
+        """End of the raw history: the newest load instant over the three raw tables.
+
+        A scalar subquery, so it stays inside each plan: Spark computes it (once,
+        from the load-stamp column only) only when a result uses it, and never
+        brings data to the Python driver.
+        """
         stamps = (self.raw_customers.select("carregado_em")
                   .unionByName(self.raw_products.select("carregado_em"))
                   .unionByName(self.raw_transactions.select("carregado_em")))
-        micros = stamps.agg(F.max(F.unix_micros("carregado_em")).alias("m")).first()["m"]
-        if micros is None:
-            return dt.datetime.now(dt.timezone.utc)
-        return from_micros(micros)
+        return F.coalesce(stamps.agg(F.max("carregado_em")).scalar(), F.current_timestamp())
 
     @cached_property
-    def as_of(self) -> dt.date:
+    def as_of(self) -> Column:
         """UTC day of the end of the raw history."""
-        return self.now.date()
+        return utc_date(self.now)
 
-    def customers(self, now: dt.datetime | None = None) -> DataFrame:
-        return cleanse.clean_customers(self.raw_customers, now or self.now)
+    def customers(self, now: Instant | None = None) -> DataFrame:
+        return cleanse.clean_customers(self.raw_customers, self.now if now is None else now)
 
-    def products(self, now: dt.datetime | None = None) -> DataFrame:
-        return cleanse.clean_products(self.raw_products, now or self.now)
+    def products(self, now: Instant | None = None) -> DataFrame:
+        return cleanse.clean_products(self.raw_products, self.now if now is None else now)
 
-    def transactions(self, now: dt.datetime | None = None) -> DataFrame:
-        return cleanse.clean_transactions(self.raw_transactions, now or self.now)
+    def transactions(self, now: Instant | None = None) -> DataFrame:
+        return cleanse.clean_transactions(self.raw_transactions, self.now if now is None else now)
 
 
 def latest_notice(landed: DataFrame) -> dt.datetime:

@@ -6,11 +6,10 @@ tables under ``root`` are the read-only raw history.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.params import days_before
 from vitrine.jobs.lake import Lake, latest_notice
 from vitrine.plans import cleanse, loading, reports
 from vitrine.schema import CUSTOMERS, PRODUCTS, TRANSACTIONS
@@ -18,7 +17,7 @@ from vitrine.session import scratch_path
 from vitrine.sources import landing
 from vitrine.sources.store import Lakehouse
 
-MERGE_WINDOW = dt.timedelta(days=60)
+MERGE_WINDOW_DAYS = 60
 
 
 def select_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +95,7 @@ def refresh_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake(spark, root)
     store = _new_lake(spark, root, "refresh-recovery")
-    loading.refresh(spark, store, lake.now - dt.timedelta(days=1))
+    loading.refresh(spark, store, days_before(lake.now, 1))
     before = {name: store.complete_version(name) for name, _, _ in loading.CLEANSED}
     try:
         with store.refresh_lock():
@@ -117,7 +116,7 @@ def refresh_after_failure(spark: SparkSession, root: str) -> DataFrame:
 def merge_loads_into_silver(spark: SparkSession, root: str) -> DataFrame:
     """Store the sales table as of a cutoff, then merge only the later loads into a new snapshot."""
     lake = Lake(spark, root)
-    cutoff = lake.now - MERGE_WINDOW
+    cutoff = days_before(lake.now, MERGE_WINDOW_DAYS)
     then = cutoff
     store = _new_lake(spark, root, "merge")
     store.write_snapshot("transacoes", cleanse.clean_transactions(cleanse.as_of_load(lake.raw_transactions, cutoff), then))

@@ -6,11 +6,10 @@ version is invalid keeps its newest valid one.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.params import Instant, timestamp_param
 from vitrine.functions.text import clean_text, lower_clean, upper_clean
 from vitrine.operators.dedup import latest_per_key
 from vitrine.plans import rules
@@ -18,8 +17,8 @@ from vitrine.schema import (CLEAN_CUSTOMER_COLUMNS, CLEAN_PRODUCT_COLUMNS,
                             CLEAN_TRANSACTION_COLUMNS, COMPLETED)
 
 
-def _stamp(now: dt.datetime | None):
-    return F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+def _stamp(now: Instant | None):
+    return timestamp_param(now) if now is not None else F.current_timestamp()
 
 
 def normalize_customer(df: DataFrame) -> DataFrame:
@@ -44,13 +43,13 @@ def normalize_transaction(df: DataFrame) -> DataFrame:
     return df.withColumns({"status": clean_text("status"), "metodo_pagamento": clean_text("metodo_pagamento")})
 
 
-def clean_customers(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_customers(raw: DataFrame, now: Instant | None = None) -> DataFrame:
     valid = raw.filter(rules.valid_customer())
     newest = latest_per_key(valid, "id_cliente")
     return normalize_customer(newest).withColumn("atualizado_em", _stamp(now)).select(*CLEAN_CUSTOMER_COLUMNS)
 
 
-def clean_products(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_products(raw: DataFrame, now: Instant | None = None) -> DataFrame:
     valid = raw.filter(rules.valid_product())
     newest = latest_per_key(valid, "id_produto")
     return (normalize_product(newest)
@@ -59,7 +58,7 @@ def clean_products(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
             .select(*CLEAN_PRODUCT_COLUMNS))
 
 
-def clean_transactions(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_transactions(raw: DataFrame, now: Instant | None = None) -> DataFrame:
     valid = raw.filter(rules.valid_transaction())
     newest = latest_per_key(valid, "id_transacao")
     return normalize_transaction(newest).withColumn("atualizado_em", _stamp(now)).select(*CLEAN_TRANSACTION_COLUMNS)
@@ -70,6 +69,6 @@ def completed(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("status") == COMPLETED)
 
 
-def as_of_load(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
+def as_of_load(raw: DataFrame, cutoff: Instant) -> DataFrame:
     """Raw rows loaded up to and including ``cutoff``."""
-    return raw.filter(F.col("carregado_em") <= F.lit(cutoff).cast("timestamp"))
+    return raw.filter(F.col("carregado_em") <= timestamp_param(cutoff))

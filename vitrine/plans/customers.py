@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import days_between, month_start, months_between_starts, utc_date
 from vitrine.functions.labels import value_tier
+from vitrine.functions.params import Day, date_param
 from vitrine.functions.numeric import round_half_away, safe_ratio
 from vitrine.operators.graph import connected_components
 from vitrine.operators.ranking import count_below, top_k
@@ -51,11 +50,11 @@ def repeat_purchase_rate(customers: DataFrame, tx: DataFrame) -> DataFrame:
     return agg.withColumn("taxa_recompra", safe_ratio(F.col("clientes_recorrentes"), F.col("clientes_com_compra")))
 
 
-def tier_migration(customers: DataFrame, tx: DataFrame, first: dt.date, second: dt.date) -> DataFrame:
+def tier_migration(customers: DataFrame, tx: DataFrame, first: Day, second: Day) -> DataFrame:
     """Customers per (tier at ``first``, tier at ``second``); tiers count completed sales up to each day."""
     day = utc_date("data_transacao")
     counts = completed(tx).groupBy("id_cliente").agg(
-        F.count_if(day <= F.lit(first)).alias("n1"), F.count_if(day <= F.lit(second)).alias("n2"))
+        F.count_if(day <= date_param(first)).alias("n1"), F.count_if(day <= date_param(second)).alias("n2"))
     joined = customers.select("id_cliente").join(counts, "id_cliente", "left").fillna(0, ["n1", "n2"])
     return (joined.groupBy(value_tier("n1").alias("segmento_antes"), value_tier("n2").alias("segmento_depois"))
             .agg(F.count(F.lit(1)).alias("clientes")))

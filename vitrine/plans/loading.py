@@ -3,13 +3,13 @@ publishing the reports as views."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.params import Day, Instant, timestamp_param
 from vitrine.plans import cleanse, reports
 from vitrine.schema import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS
 from vitrine.sources import landing
@@ -28,7 +28,7 @@ def load_id(batch: Column, name: Column) -> Column:
     return F.pmod(F.xxhash64(batch, name), F.lit(_MAX_LONG))
 
 
-def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: dt.datetime, batch: str,
+def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: Instant, batch: str,
            skip_known: bool = False, on_raw_written: Callable[[str], None] | None = None) -> DataFrame:
     """Load landed files into the raw tables and record them in the manifest.
 
@@ -51,7 +51,7 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: d
     manifest = (landing.manifest_of(parsed)
                 .withColumn("_load_id", F.when(F.col("status") == "sucesso",
                                                load_id(F.lit(batch), F.col("arquivo_origem"))))
-                .withColumn("carregado_em", F.lit(load_time).cast("timestamp"))
+                .withColumn("carregado_em", timestamp_param(load_time))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         ok = manifest.filter(F.col("status") == "sucesso").select(
@@ -60,7 +60,7 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: d
         recs = landing.records(loaded, carry=("nome_arquivo", "primeiro_aviso", "_load_id"))
         for entity in ENTITIES:
             rows = (landing.typed_records(recs, entity)
-                    .withColumn("carregado_em", F.lit(load_time).cast("timestamp"))
+                    .withColumn("carregado_em", timestamp_param(load_time))
                     .withColumnRenamed("nome_arquivo", "_source_file")
                     .withColumnRenamed("primeiro_aviso", "_file_mtime"))
             lake.write_raw(entity, rows)
@@ -73,7 +73,7 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: d
     return lake.manifest().filter(F.col("_lote") == batch).select(*landing.MANIFEST_COLUMNS)
 
 
-def publish_views(spark: SparkSession, lake: Lakehouse, as_of: dt.date | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, lake: Lakehouse, as_of: Day | None = None) -> DataFrame:
     """Register the six reports as temporary views over the current cleansed snapshots.
 
     Without ``as_of`` the views use ``current_date()``, which Spark evaluates
@@ -96,7 +96,7 @@ def publish_views(spark: SparkSession, lake: Lakehouse, as_of: dt.date | None =
     return spark.createDataFrame([(reports.VIEW_NAMES[r],) for r in views], "view_name string")
 
 
-def refresh(spark: SparkSession, lake: Lakehouse, now: dt.datetime, as_of: dt.date | None = None) -> DataFrame:
+def refresh(spark: SparkSession, lake: Lakehouse, now: Instant, as_of: Day | None = None) -> DataFrame:
     """Rebuild the three cleansed tables from the whole raw history, then republish the views.
 
     Each table is written as a new snapshot and becomes current when its write
@@ -111,13 +111,13 @@ def refresh(spark: SparkSession, lake: Lakehouse, now: dt.datetime, as_of: dt.da
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
 
 
-def merge_new_loads(stored: DataFrame, raw_tx: DataFrame, cutoff: dt.datetime, now: dt.datetime) -> DataFrame:
+def merge_new_loads(stored: DataFrame, raw_tx: DataFrame, cutoff: Instant, now: Instant) -> DataFrame:
     """Bring a cleansed sales table built from loads up to ``cutoff`` up to date.
 
     Rows loaded after ``cutoff`` are newer than anything in ``stored`` (they have
     a later load instant), so each key with a valid new row takes its newest
     valid new version stamped ``now``; every other key keeps its stored row.
     """
-    fresh = cleanse.clean_transactions(raw_tx.filter(F.col("carregado_em") > F.lit(cutoff).cast("timestamp")), now)
+    fresh = cleanse.clean_transactions(raw_tx.filter(F.col("carregado_em") > timestamp_param(cutoff)), now)
     kept = stored.join(fresh.select("id_transacao"), "id_transacao", "left_anti")
     return kept.unionByName(fresh)

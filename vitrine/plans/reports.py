@@ -7,12 +7,11 @@ collected. Reports with a left join aggregate completed sales per key first
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import day_start, days_between, utc_date
+from vitrine.functions.params import Day, date_param
 from vitrine.functions.labels import stock_band, value_tier
 from vitrine.operators.activity import attach_activity
 from vitrine.plans.cleanse import completed
@@ -28,9 +27,9 @@ VIEW_NAMES = {
 }
 
 
-def _as_of(as_of: dt.date | None) -> Column:
+def _as_of(as_of: Day | None) -> Column:
     """The report date; today's UTC date, evaluated at read time, when not given."""
-    return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
+    return date_param(as_of) if as_of is not None else F.current_date()
 
 
 def customer_summary(customers: DataFrame, tx: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def daily_sales(tx: DataFrame) -> DataFrame:
                  F.avg("valor_total").alias("valor_medio_transacao")))
 
 
-def customer_lifetime_value(customers: DataFrame, tx: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def customer_lifetime_value(customers: DataFrame, tx: DataFrame, as_of: Day | None = None) -> DataFrame:
     day = _as_of(as_of)
     out = attach_activity(
         customers.select("id_cliente", "nome", "segmento_cliente", "data_cadastro"),
@@ -113,7 +112,7 @@ def customer_lifetime_value(customers: DataFrame, tx: DataFrame, as_of: dt.date
         value_tier("numero_transacoes").alias("segmento_valor_cliente"))
 
 
-def inventory_status(products: DataFrame, tx: DataFrame, as_of: dt.date | None = None,
+def inventory_status(products: DataFrame, tx: DataFrame, as_of: Day | None = None,
                      days: int = 30) -> DataFrame:
     """Stock band and units sold on or after ``as_of - days`` (no upper bound)."""
     since = F.date_sub(_as_of(as_of), days)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import month_start, utc_date
 from vitrine.functions.numeric import safe_ratio
+from vitrine.functions.params import Instant
 from vitrine.functions.random import uniform_draw
 from vitrine.operators.ranking import top_k_per_group
 from vitrine.plans import cleanse, reports
@@ -100,7 +99,7 @@ def monthly_category_rollup(products: DataFrame, tx: DataFrame) -> DataFrame:
         "quantidade", F.col("quantidade").cast("long"))
 
 
-def restated_days(raw_tx: DataFrame, cutoff: dt.datetime, now: dt.datetime, tolerance: float = 0.005) -> DataFrame:
+def restated_days(raw_tx: DataFrame, cutoff: Instant, now: Instant, tolerance: float = 0.005) -> DataFrame:
     """Days whose completed daily totals differ between the state at ``cutoff`` and now."""
     before = reports.daily_sales(cleanse.clean_transactions(cleanse.as_of_load(raw_tx, cutoff), now)).alias("a")
     after = reports.daily_sales(cleanse.clean_transactions(raw_tx, now)).alias("b")

@@ -7,12 +7,11 @@ by ``spark.range`` on the executors; nothing is built on the driver.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import round_half_away
+from vitrine.functions.params import Day, Instant, date_param, timestamp_param
 from vitrine.functions.random import uniform_draw, uniform_int, weighted_choice
 from vitrine.operators.ranking import dense_index
 
@@ -61,11 +60,11 @@ def _pick(values: list, draw: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 
-def _days_before(instant: dt.datetime | dt.date, days: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(F.lit(instant).cast("timestamp")) - days * F.lit(_DAY_MICROS))
+def _days_before(instant: Instant, days: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(timestamp_param(instant)) - days * F.lit(_DAY_MICROS))
 
 
-def synth_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -> DataFrame:
+def synth_customers(spark: SparkSession, n: int, seed: int, as_of: Day) -> DataFrame:
     """``n`` customers CUST-0001...: sign-up within 2 years of ``as_of``, 4 equally likely segments."""
     i = F.col("id")
 
@@ -84,11 +83,11 @@ def synth_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -> D
         F.element_at(F.array(*[F.lit(c) for c in CITIES]), city_idx).alias("cidade"),
         F.element_at(F.array(*[F.lit(s) for s in STATES]), city_idx).alias("estado"),
         F.lit("Brasil").alias("pais"),
-        F.date_sub(F.lit(as_of), uniform_int(seed, 0, 730, F.lit("signup"), i).cast("int")).alias("data_cadastro"),
+        F.date_sub(date_param(as_of), uniform_int(seed, 0, 730, F.lit("signup"), i).cast("int")).alias("data_cadastro"),
         _pick(SEGMENTS, u("segment")).alias("segmento_cliente"))
 
 
-def synth_products(spark: SparkSession, n: int, seed: int, as_of: dt.datetime) -> DataFrame:
+def synth_products(spark: SparkSession, n: int, seed: int, as_of: Instant) -> DataFrame:
     """``n`` products PROD-0001...: category then dependent subcategory, price 10-2000, cost 30-70%."""
     i = F.col("id")
 
@@ -110,12 +109,12 @@ def synth_products(spark: SparkSession, n: int, seed: int, as_of: dt.datetime) -
         round_half_away(cost, 2).alias("custo"),
         uniform_int(seed, 0, 500, F.lit("stock"), i).alias("quantidade_estoque"),
         _pick(SUPPLIERS, u("supplier")).alias("fornecedor"),
-        F.timestamp_micros(F.unix_micros(F.lit(as_of).cast("timestamp"))
+        F.timestamp_micros(F.unix_micros(timestamp_param(as_of))
                            - F.floor(u("created") * F.lit(365 * _DAY_MICROS)).cast("long")).alias("criado_em"))
 
 
 def synth_transactions(customers: DataFrame, products: DataFrame, n: int, seed: int,
-                       as_of: dt.datetime) -> DataFrame:
+                       as_of: Instant) -> DataFrame:
     """``n`` sales TXN-000001... over the given customers and products.
 
     Keys are uniform over the customers and products (numbered in key order

@@ -10,7 +10,6 @@ the changed sales touched, before and after the change.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.dates import utc_date
+from vitrine.functions.params import Instant, timestamp_param
 from vitrine.operators.dedup import latest_per_key
 from vitrine.plans import reports, rules
 from vitrine.plans.cleanse import completed, normalize_transaction
@@ -66,7 +66,7 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[], Column],
 class SalesState:
     """Cleansed sales state and the maintained reports in a lake folder."""
 
-    def __init__(self, spark: SparkSession, lake: Lakehouse, now: dt.datetime, reports_kept=tuple(REPORTS)):
+    def __init__(self, spark: SparkSession, lake: Lakehouse, now: Instant, reports_kept=tuple(REPORTS)):
         self.spark = spark
         self.lake = lake
         self.now = now
@@ -90,7 +90,7 @@ class SalesState:
         """Merge one batch of raw sale rows into the state and update the reports."""
         valid = batch.filter(rules.valid_transaction())
         newest = normalize_transaction(latest_per_key(valid, "id_transacao")).withColumn(
-            "atualizado_em", F.lit(self.now).cast("timestamp"))
+            "atualizado_em", timestamp_param(self.now))
         cols = CLEAN_TRANSACTION_COLUMNS + [c for c in NEWEST_FIRST]
         newest = newest.select(*cols)
         old = self.state()
