@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the analysis jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the analysis jobs return.
 
 Built on the cleansed-table statements of ``cleansed_sql``. Parameters follow
 the jobs: ``cutoff`` is 60 days before the newest load, tier migration compares

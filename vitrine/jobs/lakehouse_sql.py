@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loading and refresh jobs whose result SQL can state."""
+"""Expected-result SQL (DuckDB dialect) for the loading and refresh jobs whose result SQL can state."""
 
 from vitrine.jobs.cleansed_sql import _TX_VALID, _WS, SILVER_SQL
 

@@ -45,13 +45,27 @@ def payment_method_sales(tx: DataFrame) -> DataFrame:
 
 
 def supplier_performance(products: DataFrame, tx: DataFrame) -> DataFrame:
-    paired = sales_with_products(products, tx, ["fornecedor"])
-    return (paired.groupBy("fornecedor")
-            .agg(F.count_distinct("id_produto").alias("produtos_vendidos"),
-                 F.count(F.lit(1)).alias("total_transacoes"),
-                 F.sum("quantidade").alias("quantidade_vendida"),
-                 F.sum("valor_total").alias("receita_total"),
-                 F.count_distinct("id_cliente").alias("clientes_unicos")))
+    """Completed sales per supplier of the sold (cleansed) products.
+
+    Sales are aggregated per product, and per (product, customer), before the
+    join to products, so the large side shrinks first; the two per-supplier
+    results then meet on the supplier (NULL-safe, NULL being a supplier group).
+    No two distinct counts share one aggregate, so Spark needs no ``Expand``.
+    """
+    sold = completed(tx)
+    suppliers = products.select("id_produto", "fornecedor")
+    per_product = (sold.groupBy("id_produto")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantidade").alias("_q"),
+                        F.sum("valor_total").alias("_v"))
+                   .join(suppliers, "id_produto")
+                   .groupBy("fornecedor")
+                   .agg(F.count(F.lit(1)).alias("produtos_vendidos"), F.sum("_n").alias("total_transacoes"),
+                        F.sum("_q").alias("quantidade_vendida"), F.sum("_v").alias("receita_total")))
+    buyers = (sold.select("id_produto", "id_cliente").distinct().join(suppliers, "id_produto")
+              .groupBy("fornecedor").agg(F.count_distinct("id_cliente").alias("clientes_unicos")))
+    joined = per_product.alias("p").join(buyers.alias("b"), F.col("p.fornecedor").eqNullSafe(F.col("b.fornecedor")))
+    return joined.select(F.col("p.fornecedor").alias("fornecedor"), "produtos_vendidos", "total_transacoes",
+                         "quantidade_vendida", "receita_total", "clientes_unicos")
 
 
 def top_products_per_category(performance: DataFrame, k: int = 5) -> DataFrame:
