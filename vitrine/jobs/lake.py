@@ -15,11 +15,6 @@ from vitrine.session import use_utc
 from vitrine.sources import raw
 
 
-def from_micros(micros: int) -> dt.datetime:
-    """An aware UTC datetime from microseconds since the epoch."""
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
-
-
 class Lake:
     """The raw tables under ``root`` and the cleansed tables derived from them."""
 
@@ -75,4 +70,6 @@ class Lake:
 def latest_notice(landed: DataFrame) -> dt.datetime:
     """Newest notification instant of the landed files; the default load instant of a batch load."""
     micros = landed.agg(F.max(F.unix_micros("recebido_em")).alias("m")).first()["m"]
-    return from_micros(micros) if micros is not None else dt.datetime.now(dt.timezone.utc)
+    if micros is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)

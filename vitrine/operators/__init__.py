@@ -1,6 +1,10 @@
 """DataFrame -> DataFrame building blocks."""
 
-from vitrine.operators.dedup import latest_per_key, distinct_rows
 from vitrine.operators.activity import attach_activity
+from vitrine.operators.dedup import latest_per_key
+from vitrine.operators.graph import connected_components
+from vitrine.operators.pairs import pair_counts
+from vitrine.operators.ranking import count_below, dense_index, top_k, top_k_per_group
 
-__all__ = ["latest_per_key", "distinct_rows", "attach_activity"]
+__all__ = ["attach_activity", "latest_per_key", "connected_components", "pair_counts", "count_below",
+           "dense_index", "top_k", "top_k_per_group"]

@@ -135,7 +135,7 @@ def synth_transactions(customers: DataFrame, products: DataFrame, n: int, seed:
     def u(tag: str) -> Column:
         return uniform_draw(seed, F.lit(tag), i)
 
-    base = spark_range(customers, n).select(
+    base = customers.sparkSession.range(1, n + 1).select(
         i,
         F.floor(u("customer") * F.lit(n_c)).cast("long").alias("_c"),
         F.floor(u("product") * F.lit(n_p)).cast("long").alias("_p"),
@@ -147,14 +147,9 @@ def synth_transactions(customers: DataFrame, products: DataFrame, n: int, seed:
     joined = base.join(cust, "_c").join(prod, "_p")
     unit = F.greatest(round_half_away(F.col("preco") * F.col("_factor"), 2), F.lit(0.01))
     age = F.floor(uniform_draw(seed, F.lit("age"), i) * (F.col("_cap") + F.lit(1))).cast("long")
-    out = joined.withColumn("preco_unitario", unit).select(
+    return joined.withColumn("preco_unitario", unit).select(
         F.format_string("TXN-%06d", i).alias("id_transacao"), "id_cliente", "id_produto", "quantidade",
         "preco_unitario",
         round_half_away(F.col("quantidade").cast("double") * F.col("preco_unitario"), 2).alias("valor_total"),
         _days_before(as_of, age).alias("data_transacao"), "status", "metodo_pagamento")
-    return out
 
-
-def spark_range(df: DataFrame, n: int) -> DataFrame:
-    """Row ids 1..n on the session of ``df``."""
-    return df.sparkSession.range(1, n + 1)
