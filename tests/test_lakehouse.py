@@ -85,3 +85,19 @@ def test_incomplete_snapshot_is_not_read(spark, sf001):
         store.write_snapshot("t", spark.range(5).withColumn("x", F.raise_error(F.lit("stop"))))
     assert store.complete_version("t") == first
     assert store.snapshot("t").count() == 3
+
+
+def test_layers_are_registered_and_follow_refreshes(spark, sf001):
+    from vitrine.sources.catalog import read_table, register_layers
+
+    lake = Lake(spark, sf001)
+    store = Lakehouse(spark, scratch_path(spark, "catalog"))
+    loading.ingest(spark, store, lake.landed, latest_notice(lake.landed), batch="c1")
+    loading.refresh(spark, store, dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc))
+    names = register_layers(spark, store)
+    assert {"bronze.transacoes", "silver.transacoes", "silver.clientes"} <= set(names)
+    assert read_table(spark, "bronze", "transacoes").count() == store.loaded(ENTITIES[2]).count()
+    first = read_table(spark, "silver", "transacoes").first()["atualizado_em"]
+    loading.refresh(spark, store, dt.datetime(2025, 1, 11, tzinfo=dt.timezone.utc))
+    second = read_table(spark, "silver", "transacoes").first()["atualizado_em"]
+    assert first != second and second.day == 11

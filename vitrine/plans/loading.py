@@ -13,6 +13,7 @@ from vitrine.functions.params import Day, Instant, timestamp_param
 from vitrine.plans import cleanse, reports
 from vitrine.schema import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS
 from vitrine.sources import landing
+from vitrine.sources.catalog import register_layers
 from vitrine.sources.store import Lakehouse
 
 # Cleansed tables: name in the lake, raw entity, cleansing rule.
@@ -100,13 +101,15 @@ def refresh(spark: SparkSession, lake: Lakehouse, now: Instant, as_of: Day | Non
     """Rebuild the three cleansed tables from the whole raw history, then republish the views.
 
     Each table is written as a new snapshot and becomes current when its write
-    commits. Returns (tabela, linhas) per table.
+    commits; the ``silver`` catalog views are then repointed to it. Returns
+    (tabela, linhas) per table.
     """
     counts = []
     with lake.refresh_lock():
         for name, entity, rule in CLEANSED:
             path = lake.write_snapshot(name, rule(lake.raw(entity), now))
             counts.append((name, spark.read.parquet(path).count()))
+        register_layers(spark, lake)
         publish_views(spark, lake, as_of)
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
 
