@@ -25,6 +25,7 @@ from vitrine.schema import CLEAN_TRANSACTION_COLUMNS, NEWEST_FIRST, TRANSACTIONS
 from vitrine.sources.store import Lakehouse
 
 STATE = "transacoes_estado"
+STATE_INDEX = "transacoes_estado_ponteiros"
 
 
 def raw_sales_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -64,16 +65,33 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[], Column],
 
 
 class SalesState:
-    """Cleansed sales state and the maintained reports in a lake folder."""
-
-    def __init__(self, spark: SparkSession, lake: Lakehouse, now: Instant, reports_kept=tuple(REPORTS)):
+    """Cleansed sales state and the maintained reports in a lake folder.
+
+    The state is split into ``buckets`` by a hash of the sale key. A batch
+    rewrites only the buckets its keys fall in, as new folders, and then
+    commits by writing a new version of a small pointer table (one row per
+    bucket: its current folder). Readers follow the newest complete pointer
+    version, so a crash never exposes a half-written bucket and a replayed
+    batch merges to the same result. Frequent small micro-batches therefore
+    cost in proportion to the buckets they touch, not to the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lakehouse, now: Instant, reports_kept=tuple(REPORTS),
+                 buckets: int = 64):
         self.spark = spark
         self.lake = lake
         self.now = now
         self.reports_kept = tuple(reports_kept)
+        self.buckets = buckets
+
+    def _pointers(self) -> dict[int, str]:
+        """Current folder of each bucket (at most ``buckets`` rows)."""
+        index = self.lake.snapshot(STATE_INDEX)
+        return {} if index is None else {r["bucket"]: r["path"] for r in index.collect()}
 
     def state(self) -> DataFrame | None:
-        return self.lake.snapshot(STATE)
+        paths = list(self._pointers().values())
+        return self.spark.read.parquet(*paths) if paths else None
 
     def table(self) -> DataFrame:
         """The cleansed sales table (without lineage)."""
@@ -86,23 +104,45 @@ class SalesState:
     def report(self, name: str) -> DataFrame | None:
         return self.lake.snapshot(name)
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64("id_transacao"), F.lit(self.buckets)).cast("int")
+
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch of raw sale rows into the state and update the reports."""
         valid = batch.filter(rules.valid_transaction())
-        newest = normalize_transaction(latest_per_key(valid, "id_transacao")).withColumn(
-            "atualizado_em", timestamp_param(self.now))
-        cols = CLEAN_TRANSACTION_COLUMNS + [c for c in NEWEST_FIRST]
-        newest = newest.select(*cols)
-        old = self.state()
-        merged = newest if old is None else latest_per_key(old.select(*cols).unionByName(newest), "id_transacao")
-        new_path = self.lake.write_snapshot(STATE, merged)
-        new_state = self.spark.read.parquet(new_path)
-        # Keys whose stored version changed: the batch's winners, with their previous versions.
-        won = new_state.join(newest.select("id_transacao", *NEWEST_FIRST), ["id_transacao", *NEWEST_FIRST], "left_semi")
-        before = (old.join(won.select("id_transacao"), "id_transacao", "left_semi")
-                  if old is not None else None)
-        for name in self.reports_kept:
-            self._update_report(name, won, before, new_state)
+        cols = CLEAN_TRANSACTION_COLUMNS + list(NEWEST_FIRST)
+        newest = (normalize_transaction(latest_per_key(valid, "id_transacao"))
+                  .withColumn("atualizado_em", timestamp_param(self.now)).select(*cols)
+                  .withColumn("_bucket", self._bucket()).cache())
+        try:
+            touched = sorted(r["_bucket"] for r in newest.select("_bucket").distinct().collect())
+            if not touched:
+                return
+            pointers = self._pointers()
+            old_paths = [pointers[b] for b in touched if b in pointers]
+            old = self.spark.read.parquet(*old_paths).select(*cols) if old_paths else None
+            merged = (newest.drop("_bucket") if old is None
+                      else latest_per_key(old.unionByName(newest.drop("_bucket")), "id_transacao"))
+            folder = self._next_state_folder()
+            (merged.withColumn("_bucket", self._bucket()).repartition("_bucket")
+             .write.mode("errorifexists").partitionBy("_bucket").parquet(folder))
+            pointers.update({b: f"{folder}/_bucket={b}" for b in touched})
+            self.lake.write_snapshot(STATE_INDEX, self.spark.createDataFrame(
+                sorted(pointers.items()), "bucket int, path string"))
+            new_rows = self.spark.read.parquet(*[pointers[b] for b in touched]).select(*cols)
+            # Keys whose stored version changed: the batch's winners, with their previous versions.
+            won = new_rows.join(newest.select("id_transacao", *NEWEST_FIRST), ["id_transacao", *NEWEST_FIRST], "left_semi")
+            before = old.join(won.select("id_transacao"), "id_transacao", "left_semi") if old is not None else None
+            state = self.spark.read.parquet(*pointers.values())
+            for name in self.reports_kept:
+                self._update_report(name, won, before, state)
+        finally:
+            newest.unpersist()
+
+    def _next_state_folder(self) -> str:
+        base = f"{self.lake.base}/silver/{STATE}"
+        versions = [int(n[2:]) for n in self.lake._children(base) if n.startswith("v=") and n[2:].isdigit()]
+        return f"{base}/v={(max(versions) + 1 if versions else 1):08d}"
 
     def _update_report(self, name: str, won: DataFrame, before: DataFrame | None, state: DataFrame) -> None:
         build, group, key = REPORTS[name]
