@@ -56,3 +56,25 @@ def test_reports_agree(spark, sf001):
     assert math.isclose(v2[0], v3[0], rel_tol=1e-9) and v2[1] == v3[1]
     v4 = reports.daily_sales(t).agg(F.sum("receita_total")).first()[0]
     assert v4 >= v2[0] - 1e-6 and v4 >= v1[0] - 1e-6
+
+
+@pytest.mark.parametrize("partitions", ["3", "11"])
+def test_reports_do_not_depend_on_shuffle_partitions(spark, sf001, partitions):
+    from tests.compare import assert_same
+
+    lake = Lake(spark, sf001)
+    expected = {
+        "daily": reports.daily_sales(lake.transactions()).toPandas(),
+        "summary": reports.customer_summary(lake.customers(), lake.transactions()).toPandas(),
+        "category": reports.category_sales(lake.products(), lake.transactions()).toPandas(),
+    }
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert_same(reports.daily_sales(lake.transactions()), expected["daily"], key=["data_venda"])
+        assert_same(reports.customer_summary(lake.customers(), lake.transactions()), expected["summary"],
+                    key=["id_cliente"])
+        assert_same(reports.category_sales(lake.products(), lake.transactions()), expected["category"],
+                    key=["categoria", "subcategoria"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
