@@ -20,6 +20,7 @@ import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from vitrine.llm.words import slices
 
@@ -121,7 +122,10 @@ class ByteBPE:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-_coder = lru_cache(maxsize=2)(ByteBPE)
+@lru_cache(maxsize=2)
+def _coder(table: bytes, pattern: str = SPLIT_PATTERN) -> ByteBPE:
+    """One coder for each vocabulary and Python worker."""
+    return ByteBPE(table, pattern)
 
 
 def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -146,7 +150,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
                 yield _with_column(part, "token_ids", pa.array(ids, pa.list_(pa.int32())))
 
     docs = docs.drop("token_ids")
-    return docs.mapInArrow(run, docs.schema.add("token_ids", "array<int>"))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -161,4 +165,4 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield _with_column(batch, "decoded", pa.array(data, pa.binary()))
 
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "binary"))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
