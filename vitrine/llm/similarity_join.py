@@ -34,6 +34,8 @@ from vitrine.llm.words import mix, shingle_sets, slices, split_words
 GROUPS = 256
 #: Points in a leaf of the tree, and in a block of a cell that is searched in parts.
 LEAF, BLOCK = 32, 2048
+#: Up to so many (id, key) rows, 16 MB, are sent to every executor instead of shuffling the texts.
+SMALL_ROWS = 1_000_000
 #: A shingle comes late in the order if it is in one of this many texts or more.
 FREQUENT_ONE_IN = 500
 _LAST = np.uint64(1 << 63)
@@ -46,7 +48,14 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _counts(shingles: np.ndarray) -> bytes:
+    """The point of a set: how many of its shingles fall into each group."""
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes()
+
+
 def _profile(width: int):
+    names = ["doc_id", "n_shingles", "set_key", "counts", "frequent"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -54,12 +63,13 @@ def _profile(width: int):
                 ids = part.column("doc_id").cast(pa.int64())
                 yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()),
                                        pa.array([_set_key(s) for s in sets], pa.int64()),
-                                       pa.nulls(len(ids), pa.int64())], ["doc_id", "n_shingles", "set_key", "frequent"])
+                                       pa.array([_counts(s) for s in sets], pa.binary()),
+                                       pa.nulls(len(ids), pa.int64())], names)
                 shingle, held = np.unique(np.concatenate(sets), return_counts=True)
                 often = held >= max(3, len(sets) // FREQUENT_ONE_IN)
                 yield pa.record_batch([pa.nulls(often.sum(), pa.int64()), pa.array(held[often], pa.int64()),
-                                       pa.nulls(often.sum(), pa.int64()), pa.array(shingle[often].view(np.int64))],
-                                      ["doc_id", "n_shingles", "set_key", "frequent"])
+                                       pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), pa.binary()),
+                                       pa.array(shingle[often].view(np.int64))], names)
     return run
 
 
@@ -83,17 +93,23 @@ def _cells(width: int, percent: int, frequent):
     return run
 
 
-def _points(width: int):
+def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(split_words(part.column("text")), width)
-                counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-                yield pa.record_batch(
-                    [pa.array([_set_key(s) for s in sets], pa.int64()), part.column("set_key"),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array([c.astype(np.int32).tobytes() for c in counts], pa.binary()),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["found", "set_key", "size", "counts", "shingles"])
+                yield pa.record_batch([pa.array([_set_key(s) for s in sets], pa.int64()), part.column("set_key"),
+                                       pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["found", "set_key", "shingles"])
+    return run
+
+
+def _near(percent: int):
+    """Keeps the pairs whose points are close enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("counts_a", "counts_b"))
+            near = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -102,14 +118,28 @@ def _enough(overlap, size_a: str, size_b: str, percent: int):
     return (100 + percent) * overlap >= percent * (F.col(size_a) + F.col(size_b))
 
 
-def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose sets really are similar enough."""
-    def side(s):
-        return points.select(*[F.col(c).alias(f"{c}_{s}") for c in ("size", "shingles")], F.col("set_key").alias(s))
+def _with_small(df: DataFrame, small: DataFrame, on: str) -> DataFrame:
+    """Inner join that sends ``small`` to every executor if it is counted to be small, and shuffles otherwise."""
+    return df.join(F.broadcast(small) if small.count() <= SMALL_ROWS else small, on)
+
 
-    overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_enough(overlap, "size_a", "size_b", percent)).select("a", "b"))
+def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The (a, b) pairs whose sets really are similar enough; only sets of close points are made."""
+    def side(df, s):
+        return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
+
+    at = points.select("set_key", "counts")
+    near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").select("a", "b", "counts_a", "counts_b")
+                  .mapInArrow(_near(percent), "a long, b long"), "near")
+    keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = stored(points.select("set_key", "doc_id").join(keys, "set_key"), "wanted")
+    sets = stored(_with_small(texts, wanted, "doc_id").select("text", "set_key")
+                  .mapInArrow(_sets(width), "found long, set_key long, shingles array<long>")
+                  .where("found = set_key").drop("found"), "sets")
+    both = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
+        "a", "b", F.size("shingles_a").alias("size_a"), F.size("shingles_b").alias("size_b"),
+        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap"))
+    return both.where(_enough(F.col("overlap"), "size_a", "size_b", percent)).select("a", "b").distinct()
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -209,7 +239,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = stored(texts.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, frequent long"), "profile")
+    profile = stored(texts.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, counts binary, frequent long"), "profile")
     rows = profile.where("frequent is null")
     # Few by construction: texts hold FREQUENT_ONE_IN times their mean size of such shingles at most.
     frequent = (profile.where("frequent is not null").groupBy("frequent").agg(F.sum("n_shingles").alias("held"))
@@ -220,24 +250,21 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     shared = cells.groupBy("cell").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("_hi")).where("pivot < _hi")
     members = stored(cells.join(shared.select("cell", "pivot"), "cell").distinct(), "members")
 
-    wanted = members.select("set_key").distinct().join(
-        rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key")
-    points = (texts.join(wanted, "doc_id").select("text", "set_key")
-              .mapInArrow(_points(width), "found long, set_key long, size long, counts binary, shingles array<long>")
-              .where("found = set_key").drop("found").dropDuplicates(["set_key"]))
-    points = stored(points, "points")
+    points = stored(rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+                    .join(members.select("set_key").distinct(), "set_key"), "points")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, points, texts, width, percent)
 
-    links = stored(_verified(members.groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b")).where("a <> b"),
-                             points, percent), "links")
+    links = stored(verified(members.groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b")).where("a <> b")), "links")
     open_rows = _labelled(members, links)
     # A second pivot per cell, in another order, settles most texts that differ too much from the first.
     order = F.xxhash64("set_key", F.lit(1))
     pivots = open_rows.groupBy("cell").agg(F.min_by(F.struct("set_key", "label"), order).alias("pivot"))
     pairs = (open_rows.join(pivots, "cell").where("label <> pivot.label").groupBy(F.col("set_key").alias("a"))
              .agg(F.min_by("pivot.set_key", F.xxhash64("pivot.set_key", F.lit(1))).alias("b")))
-    links = stored(links.union(_verified(pairs, points, percent)), "links")
-    open_rows = _labelled(members, links)
-    links = links.union(_verified(_tree_pairs(open_rows, points, percent), points, percent))
+    links = stored(links.union(verified(pairs)), "links")
+    links = links.union(verified(_tree_pairs(_labelled(members, links), points, percent)))
 
     classes = rows.join(components(links).withColumnRenamed("id", "set_key"), "set_key", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_key")))
