@@ -17,7 +17,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -146,8 +148,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
         coder = _coder(table.value, pattern)
         for batch in batches:
             for part in slices(batch):
-                ids = [coder.encode(text or "") for text in part.column("text").to_pylist()]
-                yield _with_column(part, "token_ids", pa.array(ids, pa.list_(pa.int32())))
+                ids = [np.array(coder.encode(text or ""), np.int32) for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield _with_column(part, "token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
 
     docs = docs.drop("token_ids")
     return docs.mapInArrow(run, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
@@ -161,7 +164,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(table.value)
         for batch in batches:
-            data = [coder.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]
+            column = batch.column("token_ids")
+            ids = column.flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()]).tolist()
+            data = [coder.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
             yield _with_column(batch, "decoded", pa.array(data, pa.binary()))
 
     encoded = encoded.drop("decoded")

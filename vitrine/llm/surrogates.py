@@ -13,6 +13,7 @@ real data.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -24,15 +25,19 @@ from vitrine.llm.words import slices
 
 _PATTERN = regex.compile(r"""
     (?P<email>[\p{L}\p{N}._%+-]*[\p{L}\p{N}_%+-]@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,})
-  | (?P<token>(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}]))
-  | (?P<ip>(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{N}]|\.\p{N}))
-  | (?P<card>(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{4}(?![\p{L}\p{N}]))
-  | (?P<phone>(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?![\p{L}\p{N}])
-      |(?<![\p{L}\p{N}])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\p{L}\p{N}]))
+  | (?P<token>(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}]))
+  | (?P<ip>(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\p{N}]|\.\p{N}))
+  | (?P<card>(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{4}(?![\p{L}\p{N}]))
+  | (?P<phone>(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}]))
   | (?P<name>(?<=(?<!\p{L})(?:Mrs?\.?|Ms\.?|Dr\.?|Prof\.?|Herrn?|Frau|Señora?|Sra?\.?|Madame|Monsieur|Mme\.?)[ ])
       \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2})
 """, regex.VERBOSE)
 
+#: Every entity needs one of these signs; most texts have none and are passed on at once.
+_SIGN = re.compile("[0-9@]")
+_TITLES = ("Mr", "Ms", "Dr", "Prof", "Herr", "Frau", "Señor", "Sr", "Madame", "Monsieur", "Mme")
+
 #: Common given names, by gender.
 GIVEN_NAMES = {
     "female": ["Alice", "Anna", "Camille", "Carmen", "Claire", "Elena", "Emma", "Greta", "Helga", "Ines", "Julia", "Laura", "Lucia", "Marie", "Sarah", "Sophie"],
@@ -84,15 +89,15 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _card(text: str, key: bytes) -> str:
-    digits = [c for c in text if c.isdigit()]
+    digits = [c for c in text if c in _ALPHABETS[0]]
     body = _letters("".join(digits[:-1]), key, "card")
     shift = int(digits[-1]) - _check_digit("".join(digits[:-1]))  # valid numbers stay valid
     new = iter(f"{body}{(_check_digit(body) + shift) % 10}")
-    return "".join(next(new) if c.isdigit() else c for c in text)
+    return "".join(next(new) if c in _ALPHABETS[0] else c for c in text)
 
 
 def _phone(text: str, key: bytes) -> str:
-    code = regex.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]  # the country stays
+    code = regex.match(r"\+[0-9]{1,3}(?=[ .(-])|", text)[0]  # the country stays
     return code + _letters(text[len(code):], key, f"phone {code}")
 
 
@@ -124,6 +129,8 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and (kind, entity, surrogate) for each place, in order."""
     found = []
+    if not _SIGN.search(text) and not any(title in text for title in _TITLES):
+        return text, found
 
     def swap(match: regex.Match) -> str:
         found.append((match.lastgroup, match[0], surrogate(match.lastgroup, match[0], key)))
