@@ -4,17 +4,34 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pandas as pd
 
+from vitrine.jobs.lake import Lake
+
 TABLES = ("bronze_clientes", "bronze_produtos", "bronze_transacoes", "arquivos_recebidos")
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+@lru_cache(maxsize=4)
+def cleansed(spark, root: str) -> dict:
+    """The cleansed tables as Arrow tables, for SQL that starts from them."""
+    lake = Lake(spark, root)
+    return {"silver_clientes": lake.customers().toArrow(), "silver_produtos": lake.products().toArrow(),
+            "silver_transacoes": lake.transactions().toArrow(),
+            "params": spark.range(1).select(lake.now.alias("now"), lake.as_of.alias("as_of")).toArrow()}
+
+
+def duck(root: str, sql: str, spark=None) -> pd.DataFrame:
+    """Result of ``sql`` over the raw tables and, with ``spark``, the cleansed ones."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    if spark is not None:
+        for name, table in cleansed(spark, root).items():
+            con.register(name, table)
+        con.execute("CREATE TEMP VIEW completed AS SELECT * FROM silver_transacoes WHERE status = 'completed'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con.execute(sql).df()

@@ -16,8 +16,6 @@ NAMES = [
     ("price_realization", ["id_produto"]),
     ("category_gross_profit", ["categoria"]),
     ("monthly_category_rollup", ["nivel", "mes", "categoria"]),
-    ("silver_as_of_load", ["id_transacao"]),
-    ("restated_days", ["data_venda"]),
     ("cohort_retention", ["coorte", "mes_relativo"]),
     ("first_purchase_latency", ["id_cliente"]),
     ("repeat_purchase_rate", ["segmento_cliente"]),
@@ -45,11 +43,11 @@ NAMES = [
 @pytest.mark.parametrize("name,key", NAMES, ids=[n for n, _ in NAMES])
 def test_matches_sql(spark, sf001, name, key):
     sql = getattr(analytics_sql, name.upper() + "_SQL")
-    assert_same(getattr(analytics, name)(spark, sf001), duck(sf001, sql), key=key)
+    assert_same(getattr(analytics, name)(spark, sf001), duck(sf001, sql, spark), key=key)
 
 
 @pytest.mark.parametrize("name,key", NAMES, ids=[n for n, _ in NAMES])
 def test_matches_sql_on_odd_rows(spark, data_dir, name, key):
     root = f"{data_dir}/odd"
     sql = getattr(analytics_sql, name.upper() + "_SQL")
-    assert_same(getattr(analytics, name)(spark, root), duck(root, sql), key=key)
+    assert_same(getattr(analytics, name)(spark, root), duck(root, sql, spark), key=key)

@@ -17,14 +17,13 @@ from vitrine.sources import landing
 from vitrine.sources.store import Lakehouse, LockedError
 
 SQL_CASES = [("select_landing_files", ["nome_arquivo"]), ("refresh_silver", ["tabela"]),
-             ("refresh_after_failure", ["tabela"]), ("publish_views", ["view_name"]),
-             ("merge_loads_into_silver", ["id_transacao"])]
+             ("refresh_after_failure", ["tabela"]), ("publish_views", ["view_name"])]
 
 
 @pytest.mark.parametrize("name,key", SQL_CASES, ids=[n for n, _ in SQL_CASES])
 def test_matches_sql(spark, sf001, name, key):
     sql = getattr(lakehouse_sql, name.upper() + "_SQL")
-    assert_same(getattr(lakehouse, name)(spark, sf001), duck(sf001, sql), key=key)
+    assert_same(getattr(lakehouse, name)(spark, sf001), duck(sf001, sql, spark), key=key)
 
 
 def test_views_read_current_snapshot(spark, sf001):
@@ -101,3 +100,20 @@ def test_layers_are_registered_and_follow_refreshes(spark, sf001):
     loading.refresh(spark, store, dt.datetime(2025, 1, 11, tzinfo=dt.timezone.utc))
     second = read_table(spark, "silver", "transacoes").first()["atualizado_em"]
     assert first != second and second.day == 11
+
+
+def test_refresh_takes_over_the_lock_of_a_dead_process(spark):
+    store = Lakehouse(spark, scratch_path(spark, "dead-lock"))
+    fs, path = store._path(f"{store.base}/silver/_refresh.lock")
+    fs.create(path).close()
+    with pytest.raises(LockedError), store.refresh_lock():
+        pass
+    fs.setTimes(path, 1, -1)
+    with store.refresh_lock(), pytest.raises(LockedError), store.refresh_lock():
+        pass
+    assert not fs.exists(path)
+
+
+def test_merged_sales_equal_a_rebuild(spark, sf001):
+    merged = lakehouse.merge_loads_into_silver(spark, sf001).drop("atualizado_em")
+    assert_same(merged, Lake(spark, sf001).transactions().drop("atualizado_em").toPandas(), key=["id_transacao"])

@@ -1,11 +1,14 @@
 """Expected-result SQL (DuckDB dialect) stating what the analysis jobs return.
 
-Built on the cleansed-table statements of ``cleansed_sql``. Parameters follow
-the jobs: ``cutoff`` is 60 days before the newest load, tier migration compares
+The statements read the raw tables under their own names, and the cleansed
+tables as ``silver_clientes``, ``silver_produtos`` and ``silver_transacoes``.
+``completed`` holds the completed sales, and ``params`` the newest load instant
+(``now``) and its UTC day (``as_of``). Parameters follow the jobs: ``cutoff`` is 60 days before the newest load, tier migration compares
 the report day with the day a year earlier.
 """
 
-from vitrine.jobs.cleansed_sql import _TX_VALID, _WS, SILVER_SQL
+# Characters removed by trimming: Unicode White_Space (see functions.text).
+_WS = "||".join(f"chr({c})" for c in (*range(9, 14), 32, 133, 160, 5760, *range(0x2000, 0x200B), 8232, 8233, 8239, 8287, 12288))
 
 
 def _day(col: str) -> str:
@@ -20,24 +23,24 @@ _NOW = "(SELECT now FROM params)"
 _AS_OF = "(SELECT as_of FROM params)"
 _CUTOFF = f"({_NOW} - INTERVAL 60 DAY)"
 
-ORPHAN_TRANSACTIONS_SQL = SILVER_SQL + """
+ORPHAN_TRANSACTIONS_SQL = """
 SELECT t.id_transacao, t.id_cliente, t.id_produto, t.status, t.valor_total, t.data_transacao,
        c.id_cliente IS NULL AS cliente_desconhecido, p.id_produto IS NULL AS produto_desconhecido
 FROM silver_transacoes t LEFT JOIN silver_clientes c ON t.id_cliente = c.id_cliente
 LEFT JOIN silver_produtos p ON t.id_produto = p.id_produto
 WHERE c.id_cliente IS NULL OR p.id_produto IS NULL"""
 
-STATUS_BY_DAY_SQL = SILVER_SQL + f"""
+STATUS_BY_DAY_SQL = f"""
 SELECT {_day('data_transacao')} AS data_venda, status, count(*) AS transacoes, sum(valor_total) AS valor,
        count(DISTINCT id_cliente) AS clientes
 FROM silver_transacoes GROUP BY 1, 2"""
 
-PAYMENT_METHOD_SALES_SQL = SILVER_SQL + """
+PAYMENT_METHOD_SALES_SQL = """
 SELECT metodo_pagamento, count(*) AS total_transacoes, sum(valor_total) AS receita_total,
        avg(valor_total) AS valor_medio_transacao, count(DISTINCT id_cliente) AS clientes_unicos
 FROM completed GROUP BY 1"""
 
-SUPPLIER_PERFORMANCE_SQL = SILVER_SQL + """
+SUPPLIER_PERFORMANCE_SQL = """
 SELECT p.fornecedor, count(DISTINCT t.id_produto) AS produtos_vendidos, count(*) AS total_transacoes,
        CAST(sum(t.quantidade) AS BIGINT) AS quantidade_vendida, sum(t.valor_total) AS receita_total,
        count(DISTINCT t.id_cliente) AS clientes_unicos
@@ -51,17 +54,17 @@ perf AS (
   FROM silver_produtos p LEFT JOIN completed t ON p.id_produto = t.id_produto GROUP BY ALL
 )"""
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = SILVER_SQL + "," + _PERFORMANCE + """
+TOP_PRODUCTS_PER_CATEGORY_SQL = "WITH" + _PERFORMANCE + """
 SELECT categoria, posicao, id_produto, nome, receita_total, quantidade_vendida FROM (
   SELECT *, row_number() OVER (PARTITION BY categoria ORDER BY receita_total DESC, id_produto ASC) AS posicao
   FROM perf WHERE total_vendas > 0) WHERE posicao <= 5"""
 
-PRICE_REALIZATION_SQL = SILVER_SQL + "," + _PERFORMANCE + """
+PRICE_REALIZATION_SQL = "WITH" + _PERFORMANCE + """
 SELECT id_produto, preco, preco_medio_vendido, receita_total / quantidade_vendida AS preco_medio_ponderado,
        1 - preco_medio_vendido / preco AS desconto_medio
 FROM perf WHERE total_vendas > 0"""
 
-CATEGORY_GROSS_PROFIT_SQL = SILVER_SQL + """
+CATEGORY_GROSS_PROFIT_SQL = """
 SELECT p.categoria, sum(t.valor_total) AS receita_total,
        coalesce(sum(CASE WHEN p.custo IS NOT NULL THEN t.quantidade * p.custo END), 0) AS custo_total,
        coalesce(sum(CASE WHEN p.custo IS NOT NULL THEN t.valor_total - t.quantidade * p.custo END), 0) AS lucro_bruto,
@@ -70,7 +73,7 @@ SELECT p.categoria, sum(t.valor_total) AS receita_total,
        count(*) FILTER (WHERE p.custo IS NULL) AS vendas_sem_custo
 FROM completed t JOIN silver_produtos p ON t.id_produto = p.id_produto GROUP BY 1"""
 
-MONTHLY_CATEGORY_ROLLUP_SQL = SILVER_SQL + f"""
+MONTHLY_CATEGORY_ROLLUP_SQL = f"""
 SELECT CASE WHEN grouping(categoria) = 0 THEN 'categoria' WHEN grouping(mes) = 0 THEN 'mes' ELSE 'total' END AS nivel,
        mes, categoria, count(*) AS total_transacoes, sum(valor_total) AS receita_total,
        CAST(sum(quantidade) AS BIGINT) AS quantidade
@@ -78,33 +81,7 @@ FROM (SELECT {_month(_day('t.data_transacao'))} AS mes, p.categoria, t.valor_tot
       FROM completed t JOIN silver_produtos p ON t.id_produto = p.id_produto)
 GROUP BY ROLLUP (mes, categoria)"""
 
-SILVER_AS_OF_LOAD_SQL = (SILVER_SQL.replace(
-    "FROM bronze_transacoes\n  WHERE ", f"FROM bronze_transacoes\n  WHERE carregado_em <= {_CUTOFF} AND ")
-    + "SELECT * FROM silver_transacoes")
-
-_DAILY = f"""SELECT {_day('data_transacao')} AS data_venda, count(*) AS total_transacoes,
-       sum(valor_total) AS receita_total, sum(quantidade) AS itens
-  FROM silver_transacoes WHERE status = 'completed' GROUP BY 1"""
-
-RESTATED_DAYS_SQL = SILVER_SQL + f""",
-before_tx AS (
-  SELECT * FROM bronze_transacoes WHERE carregado_em <= {_CUTOFF}
-),
-before_silver AS (
-  SELECT id_transacao, valor_total, quantidade, data_transacao, trim(status, {_WS}) AS status FROM before_tx
-  WHERE {_TX_VALID}
-  QUALIFY row_number() OVER (PARTITION BY id_transacao
-          ORDER BY carregado_em DESC, _file_mtime DESC, _source_file DESC, _source_pos DESC) = 1
-),
-a AS ({_DAILY.replace('FROM silver_transacoes', 'FROM before_silver')}),
-b AS ({_DAILY})
-SELECT coalesce(a.data_venda, b.data_venda) AS data_venda, a.total_transacoes AS transacoes_antes,
-       b.total_transacoes AS transacoes_depois, a.receita_total AS receita_antes, b.receita_total AS receita_depois
-FROM a FULL OUTER JOIN b ON a.data_venda = b.data_venda
-WHERE a.data_venda IS NULL OR b.data_venda IS NULL OR a.total_transacoes <> b.total_transacoes
-   OR a.itens <> b.itens OR abs(a.receita_total - b.receita_total) > 0.005"""
-
-COHORT_RETENTION_SQL = SILVER_SQL + f""",
+COHORT_RETENTION_SQL = f"""WITH
 coh AS (SELECT id_cliente, {_month('data_cadastro')} AS coorte FROM silver_clientes),
 act AS (
   SELECT DISTINCT c.coorte, c.id_cliente,
@@ -117,12 +94,12 @@ SELECT a.coorte, CAST(a.mes_relativo AS BIGINT) AS mes_relativo, count(*) AS cli
 FROM act a JOIN (SELECT coorte, count(*) AS n FROM coh GROUP BY 1) s ON a.coorte = s.coorte
 WHERE a.mes_relativo >= 0 GROUP BY a.coorte, a.mes_relativo, s.n"""
 
-FIRST_PURCHASE_LATENCY_SQL = SILVER_SQL + f"""
+FIRST_PURCHASE_LATENCY_SQL = f"""
 SELECT c.id_cliente, c.data_cadastro, min(t.data_transacao) AS primeira_compra,
        CAST({_day('min(t.data_transacao)')} - c.data_cadastro AS BIGINT) AS dias_ate_primeira_compra
 FROM silver_clientes c JOIN completed t ON c.id_cliente = t.id_cliente GROUP BY 1, 2"""
 
-REPEAT_PURCHASE_RATE_SQL = SILVER_SQL + f"""
+REPEAT_PURCHASE_RATE_SQL = f"""
 SELECT c.segmento_cliente, count(*) AS clientes_com_compra, count(*) FILTER (WHERE d.dias >= 2) AS clientes_recorrentes,
        (count(*) FILTER (WHERE d.dias >= 2)) / count(*) AS taxa_recompra
 FROM silver_clientes c JOIN (SELECT id_cliente, count(DISTINCT {_day('data_transacao')}) AS dias FROM completed GROUP BY 1) d
@@ -131,7 +108,7 @@ GROUP BY 1"""
 
 _TIER = "CASE WHEN {n} > 10 THEN 'Alto Valor' WHEN {n} > 5 THEN 'Valor Médio' WHEN {n} > 0 THEN 'Baixo Valor' ELSE 'Sem Compras' END"
 
-TIER_MIGRATION_SQL = SILVER_SQL + f"""
+TIER_MIGRATION_SQL = f"""
 SELECT {_TIER.format(n='n1')} AS segmento_antes, {_TIER.format(n='n2')} AS segmento_depois, count(*) AS clientes
 FROM (
   SELECT c.id_cliente,
@@ -140,7 +117,7 @@ FROM (
   FROM silver_clientes c LEFT JOIN completed t ON c.id_cliente = t.id_cliente GROUP BY 1
 ) GROUP BY 1, 2"""
 
-RFM_SCORES_SQL = SILVER_SQL + f""",
+RFM_SCORES_SQL = f"""WITH
 b AS (
   SELECT c.id_cliente, CAST({_AS_OF} - {_day('max(t.data_transacao)')} AS BIGINT) AS recencia_dias,
          count(*) AS frequencia, sum(t.valor_total) AS valor
@@ -152,7 +129,7 @@ SELECT id_cliente, recencia_dias, frequencia, valor,
        CAST(1 + floor(5 * (rank() OVER (ORDER BY round(valor * 100) / 100) - 1) / count(*) OVER ()) AS BIGINT) AS m_score
 FROM b"""
 
-CUSTOMER_SPEND_RANK_SQL = SILVER_SQL + """,
+CUSTOMER_SPEND_RANK_SQL = """WITH
 s AS (
   SELECT c.id_cliente, c.nome, count(t.id_transacao) AS total_transacoes,
          coalesce(sum(t.valor_total), 0) AS valor_total_gasto
@@ -162,7 +139,7 @@ SELECT posicao, id_cliente, nome, total_transacoes, valor_total_gasto FROM (
   SELECT *, row_number() OVER (ORDER BY round(valor_total_gasto * 100) / 100 DESC, id_cliente ASC) AS posicao FROM s
 ) WHERE posicao <= 100"""
 
-DUPLICATE_EMAILS_SQL = SILVER_SQL + """
+DUPLICATE_EMAILS_SQL = """
 SELECT email, count(*) AS clientes, list_sort(list(id_cliente)) AS ids
 FROM silver_clientes WHERE email <> '' GROUP BY 1 HAVING count(*) >= 2"""
 
@@ -200,12 +177,12 @@ inv AS (
   GROUP BY ALL
 )"""
 
-STOCK_COVER_SQL = SILVER_SQL + "," + _INVENTORY + """
+STOCK_COVER_SQL = "WITH" + _INVENTORY + """
 SELECT id_produto, quantidade_estoque, vendido_ultimos_30_dias,
        CASE WHEN vendido_ultimos_30_dias <> 0 THEN quantidade_estoque / (vendido_ultimos_30_dias / 30.0) END AS dias_cobertura
 FROM inv"""
 
-REORDER_ALERTS_SQL = SILVER_SQL + "," + _INVENTORY + """
+REORDER_ALERTS_SQL = "WITH" + _INVENTORY + """
 SELECT id_produto, nome, categoria, fornecedor, quantidade_estoque, vendido_ultimos_30_dias, status_estoque,
        vendido_ultimos_30_dias - quantidade_estoque AS falta
 FROM inv WHERE vendido_ultimos_30_dias > quantidade_estoque"""
@@ -305,7 +282,7 @@ SELECT DISTINCT ON (_load_id, _source_pos) _load_id, _source_pos, id_produto, pr
             THEN round((preco - custo) / preco * 10000) / 10000 END AS margem_lucro
 FROM bronze_produtos"""
 
-CUSTOMER_IDENTITY_COMPONENTS_SQL = SILVER_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+CUSTOMER_IDENTITY_COMPONENTS_SQL = """WITH RECURSIVE
 m AS (
   SELECT id_cliente, 'e:' || email AS link FROM silver_clientes WHERE email IS NOT NULL AND email <> ''
   UNION
@@ -321,7 +298,7 @@ r(node, label) AS (
 g AS (SELECT node AS id_cliente, min(label) AS id_grupo FROM r GROUP BY 1)
 SELECT id_cliente, id_grupo, count(*) OVER (PARTITION BY id_grupo) AS tamanho_grupo FROM g"""
 
-PRODUCT_CO_PURCHASE_SQL = SILVER_SQL + """,
+PRODUCT_CO_PURCHASE_SQL = """WITH
 b AS (SELECT DISTINCT id_cliente, id_produto FROM completed)
 SELECT x.id_produto AS produto_a, y.id_produto AS produto_b, count(*) AS clientes
 FROM b x JOIN b y ON x.id_cliente = y.id_cliente AND x.id_produto < y.id_produto

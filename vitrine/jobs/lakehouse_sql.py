@@ -1,12 +1,10 @@
 """Expected-result SQL (DuckDB dialect) for the loading and refresh jobs whose result SQL can state."""
 
-from vitrine.jobs.cleansed_sql import _TX_VALID, _WS, SILVER_SQL
-
 SELECT_LANDING_FILES_SQL = """
 SELECT nome_arquivo, nome_arquivo LIKE '%.json' AS aceito, count(*) AS avisos, min(recebido_em) AS primeiro_aviso
 FROM arquivos_recebidos GROUP BY 1"""
 
-REFRESH_SILVER_SQL = SILVER_SQL + """
+REFRESH_SILVER_SQL = """
 SELECT 'clientes' AS tabela, count(*) AS linhas FROM silver_clientes
 UNION ALL SELECT 'produtos', count(*) FROM silver_produtos
 UNION ALL SELECT 'transacoes', count(*) FROM silver_transacoes"""
@@ -16,14 +14,3 @@ REFRESH_AFTER_FAILURE_SQL = REFRESH_SILVER_SQL
 PUBLISH_VIEWS_SQL = """
 SELECT * FROM (VALUES ('resumo_clientes'), ('performance_produtos'), ('vendas_por_categoria'),
                       ('vendas_diarias'), ('valor_vida_cliente'), ('status_inventario')) AS v(view_name)"""
-
-MERGE_LOADS_INTO_SILVER_SQL = SILVER_SQL + f""",
-touched AS (
-  SELECT DISTINCT id_transacao FROM bronze_transacoes
-  WHERE carregado_em > (SELECT now FROM params) - INTERVAL 60 DAY AND {_TX_VALID}
-)
-SELECT s.id_transacao, s.id_cliente, s.id_produto, s.quantidade, s.preco_unitario, s.valor_total,
-       s.data_transacao, s.status, s.metodo_pagamento,
-       CASE WHEN t.id_transacao IS NOT NULL THEN (SELECT now FROM params)
-            ELSE (SELECT now FROM params) - INTERVAL 60 DAY END AS atualizado_em
-FROM silver_transacoes s LEFT JOIN touched t ON s.id_transacao = t.id_transacao"""

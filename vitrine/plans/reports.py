@@ -29,7 +29,7 @@ VIEW_NAMES = {
 
 def _as_of(as_of: Day | None) -> Column:
     """The report date; today's UTC date, evaluated at read time, when not given."""
-    return date_param(as_of) if as_of is not None else F.current_date()
+    return date_param(as_of) if as_of is not None else utc_date(F.current_timestamp())
 
 
 def customer_summary(customers: DataFrame, tx: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Named layers in the session catalog: ``bronze`` and ``silver`` databases.
 
-Raw tables are exposed as views that only show committed loads (those in the
-manifest). Cleansed tables are views over their current snapshot folder and
+Raw tables are exposed as views over the whole raw history; of new loads they
+only show committed ones (those in the manifest). Cleansed tables are views over their current snapshot folder and
 are repointed with ``CREATE OR REPLACE VIEW`` after every refresh, so readers
 switch to a new version at once. The analytics reports are temporary views
 (see ``plans.loading.publish_views``) because they read the clock when queried.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.schema import CUSTOMERS, PRODUCTS, TRANSACTIONS, Entity
+from vitrine.sources.raw import table_path
 from vitrine.sources.store import Lakehouse
 
 RAW_LAYER = "bronze"
@@ -24,10 +25,15 @@ def _quote(path: str) -> str:
     return "`" + path.replace("`", "``") + "`"
 
 
-def _raw_view_sql(lake: Lakehouse, entity: Entity) -> str:
-    cols = ", ".join(entity.raw_columns)
-    return (f"SELECT {cols} FROM parquet.{_quote(lake.raw_dir(entity))} "
-            f"WHERE _load_id IN (SELECT _load_id FROM parquet.{_quote(lake.manifest_dir)} WHERE _load_id IS NOT NULL)")
+def _raw_view_sql(lake: Lakehouse, entity: Entity) -> str | None:
+    """The whole raw history: the rows the lake started from and those of committed loads."""
+    cols, parts = ", ".join(entity.raw_columns), []
+    if lake.history_root is not None:
+        parts.append(f"SELECT {cols} FROM parquet.{_quote(table_path(lake.history_root, entity.table))}")
+    if lake.manifest() is not None and lake.exists(lake.raw_dir(entity)):
+        parts.append(f"SELECT {cols} FROM parquet.{_quote(lake.raw_dir(entity))} "
+                     f"WHERE _load_id IN (SELECT _load_id FROM parquet.{_quote(lake.manifest_dir)} WHERE _load_id IS NOT NULL)")
+    return " UNION ALL ".join(parts) or None
 
 
 def register_layers(spark: SparkSession, lake: Lakehouse) -> list[str]:
@@ -36,12 +42,12 @@ def register_layers(spark: SparkSession, lake: Lakehouse) -> list[str]:
         location = f"{lake.base}/catalog/{layer}.db".replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
     names = []
-    if lake.manifest() is not None:
-        for entity in (CUSTOMERS, PRODUCTS, TRANSACTIONS):
-            if lake.exists(lake.raw_dir(entity)):
-                name = f"{RAW_LAYER}.{LAYER_TABLES[entity.table]}"
-                spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_raw_view_sql(lake, entity)}")
-                names.append(name)
+    for entity in (CUSTOMERS, PRODUCTS, TRANSACTIONS):
+        query = _raw_view_sql(lake, entity)
+        if query is not None:
+            name = f"{RAW_LAYER}.{LAYER_TABLES[entity.table]}"
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            names.append(name)
     for table in LAYER_TABLES.values():
         path = lake.complete_version(table)
         if path is not None:
