@@ -185,7 +185,7 @@ def test_fingerprints_share_long_passages(spark):
     docs = spark.createDataFrame([(1, f"a b c {passage} d"), (2, f"{passage} z y"), (3, ""), (4, None), (5, "a b")], "doc_id long, text string")
     docs = docs.selectExpr("doc_id", "coalesce(text, '') text")
     rows = {r.doc_id: r for r in with_next(docs.withColumn("prints", fingerprint(docs.text)), ["text", "prints"])
-            .selectExpr("*").withColumn("near", likeness(fingerprint(docs.text), fingerprint(docs.text))).collect()}
+            .selectExpr("*").withColumn("near", likeness(fingerprint(docs.text)["hash"], fingerprint(docs.text)["hash"])).collect()}
     assert {h.hash for h in rows[1].prints} & {h.hash for h in rows[2].prints}
     assert [rows[i].next_text for i in (5, 4, 3, 2, 1)] == [rows[i].text for i in (4, 3, 2, 1, 5)]
     assert all(r.near == 1 for r in rows.values()) and len(rows[5].prints) == 1 and not rows[3].prints

@@ -58,15 +58,19 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document and of an edited text whose last third comes from the next document."""
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("prints", fingerprint(F.col("text"))), ["text", "prints"])
+    # Two plain arrays take a third of the space of an array of pairs when texts are dealt out.
+    docs = docs.withColumn("prints", fingerprint(F.col("text"))).select(
+        "doc_id", "text", F.col("prints.position").alias("positions"), F.col("prints.hash").alias("hashes"))
+    docs = with_next(docs, ["text", "hashes"])
     n, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
-    docs = docs.select("doc_id", "prints", "next_prints", n.cast("long").alias("n_chars"), edited.alias("edited"))
+    docs = docs.select("doc_id", "positions", "hashes", "next_hashes", n.cast("long").alias("n_chars"), edited.alias("edited"))
     docs = docs.withColumn("edited_prints", fingerprint(F.col("edited")))
     return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       written(F.col("prints")).alias("fingerprint"), written(F.col("edited_prints")).alias("edited_fingerprint"),
-                       likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
-                       likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+                       written(F.col("positions"), F.col("hashes")).alias("fingerprint"),
+                       written(F.col("edited_prints.position"), F.col("edited_prints.hash")).alias("edited_fingerprint"),
+                       likeness(F.col("hashes"), F.col("edited_prints.hash")).alias("near_edited"),
+                       likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

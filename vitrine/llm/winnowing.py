@@ -2,7 +2,7 @@
 
 The hashes of all ``GRAM`` neighbouring words are rolled over the text. Of every
 ``WINDOW`` neighbouring hashes the smallest is chosen, the rightmost if tied,
-and kept with its position. Two texts that share a passage of
+and kept, in 32 bits, with its position. Two texts that share a passage of
 ``GRAM + WINDOW - 1`` words or more therefore share a fingerprint entry.
 """
 
@@ -33,9 +33,9 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
             return pick
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(h) - window, F.lit(0)))
-        return F.when(F.size(h) == 0, F.array().cast("array<struct<position:int,hash:bigint>>")).otherwise(
+        return F.when(F.size(h) == 0, F.array().cast("array<struct<position:int,hash:int>>")).otherwise(
             F.transform(F.array_distinct(F.transform(starts, rightmost)),
-                        lambda p: F.struct(p.alias("position"), F.get(h, p).alias("hash"))))
+                        lambda p: F.struct(p.alias("position"), F.hash(F.get(h, p)).alias("hash"))))
 
     def rolled(k: Column) -> Column:
         whole = F.aggregate(k, F.lit(0).cast("long"), lambda a, b: F.xxhash64(a, b))
@@ -44,18 +44,15 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     return let(let(F.transform(words(text), lambda w: F.xxhash64(w)), rolled), chosen)
 
 
-def written(prints: Column) -> Column:
+def written(positions: Column, hashes: Column) -> Column:
     """A fingerprint as text: hash in hexadecimal, @, position."""
-    return F.array_join(F.transform(prints, lambda x: F.concat(F.hex(x["hash"]), F.lit("@"), x["position"].cast("string"))), " ")
+    return F.array_join(F.zip_with(hashes, positions, lambda h, p: F.concat(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), F.lit("@"), p.cast("string"))), " ")
 
 
-def likeness(a: Column, b: Column) -> Column:
+def likeness(x: Column, y: Column) -> Column:
     """Shared part of two fingerprints' hashes, 0 to 1; two empty ones are alike."""
-    def share(x: Column, y: Column) -> Column:
-        return let(F.size(F.array_intersect(x, y)), lambda n: F.when(F.size(x) + F.size(y) == 0, 1.0).otherwise(
-            n / (F.size(F.array_distinct(x)) + F.size(F.array_distinct(y)) - n)))
-
-    return share(a["hash"], b["hash"])
+    return let(F.size(F.array_intersect(x, y)), lambda n: F.when(F.size(x) + F.size(y) == 0, 1.0).otherwise(
+        n / (F.size(F.array_distinct(x)) + F.size(F.array_distinct(y)) - n)))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
