@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import SPACES, grams, let, words
+from vitrine.llm.tables import join_small
 
 BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
@@ -31,7 +32,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` has the doc_id of every trusted document. Buckets are smoothed by
     one count. Without trusted documents every ratio is near zero.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
+    marked = join_small(docs.select("doc_id", "text"), trusted.select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
     counts = (marked.select(F.explode(_features(words(F.coalesce("text", F.lit(""))))).alias("bucket"), "_trusted")
               .groupBy("bucket").agg(F.count("*").alias("all"), F.count("_trusted").alias("good")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)

@@ -28,14 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import join_small, stored
 from vitrine.llm.words import mix, shingle_sets, slices, split_words
 
 GROUPS = 256
 #: Points in a leaf of the tree, and in a block of a cell that is searched in parts.
 LEAF, BLOCK = 32, 2048
-#: Up to so many (id, key) rows, 16 MB, are sent to every executor instead of shuffling the texts.
-SMALL_ROWS = 1_000_000
 #: A shingle comes late in the order if it is in one of this many texts or more.
 FREQUENT_ONE_IN = 500
 _LAST = np.uint64(1 << 63)
@@ -118,11 +116,6 @@ def _enough(overlap, size_a: str, size_b: str, percent: int):
     return (100 + percent) * overlap >= percent * (F.col(size_a) + F.col(size_b))
 
 
-def _with_small(df: DataFrame, small: DataFrame, on: str) -> DataFrame:
-    """Inner join that sends ``small`` to every executor if it is counted to be small, and shuffles otherwise."""
-    return df.join(F.broadcast(small) if small.count() <= SMALL_ROWS else small, on)
-
-
 def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets really are similar enough; only sets of close points are made."""
     def side(df, s):
@@ -133,7 +126,7 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int,
                   .mapInArrow(_near(percent), "a long, b long"), "near")
     keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = stored(points.select("set_key", "doc_id").join(keys, "set_key"), "wanted")
-    sets = stored(_with_small(texts, wanted, "doc_id").select("text", "set_key")
+    sets = stored(join_small(texts, wanted, "doc_id").select("text", "set_key")
                   .mapInArrow(_sets(width), "found long, set_key long, shingles array<long>")
                   .where("found = set_key").drop("found"), "sets")
     both = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(

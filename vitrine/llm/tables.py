@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.session import scratch_path
 
+#: Up to so many rows of ids, about 16 MB, are sent to every executor instead of shuffling texts.
+SMALL_ROWS = 1_000_000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -20,3 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_small(df: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join that sends ``small``, a few ids a row, to every executor if it is counted to be small, and shuffles otherwise."""
+    return df.join(F.broadcast(small) if small.count() <= SMALL_ROWS else small, on, how)
