@@ -144,6 +144,11 @@ def test_surrogates_keep_format_and_stay_distinct(spark):
     digits = [int(c) for c in found[3][2] if c.isdigit()]
     assert sum(sum(divmod(d * (2 - i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
     assert replace_entities("A clean text, 12 apples.", b"key") == ("A clean text, 12 apples.", [])
+    long = "ab1." * 100_000
+    new, found = replace_entities(f"{long} x@mail.example.org {long}", b"key")
+    assert [k for k, _, _ in found] == ["email"] and new.startswith(long) and new.endswith(long)
+    new, found = replace_entities("7" * 100_000, b"key")
+    assert [k for k, _, _ in found] == ["token"] and len(new) == 100_000
     docs = spark.range(3000).selectExpr("id doc_id", "concat('call +1 (212) 555-', lpad(id, 4, '0'), ' or 10.0.', id % 200, '.1') text")
     replaced = with_surrogates(docs, "key")
     assert replaced.select("text").distinct().count() == 3000

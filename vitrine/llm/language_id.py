@@ -131,15 +131,15 @@ def train(docs: DataFrame, docs_per_language: int = 300, words: int = 30_000, se
     """A network trained on text and lang of ``docs``.
 
     About ``docs_per_language`` whole documents of each language are drawn by a
-    hash of their text, and ``words`` of their words. Null texts and languages
-    are left out.
+    hash of their text, copies counting once, and ``words`` of their words. Null
+    texts and languages are left out.
     """
     docs = docs.where("text is not null and lang is not null").select("text", "lang")
     held = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     part = F.lit(0.0)
     for lang, n in held.items():
         part = F.when(F.col("lang") == lang, min(1.0, docs_per_language / n)).otherwise(part)
-    drawn = docs.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < part * (1 << 30)).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    drawn = docs.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < part * (1 << 30)).distinct().toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(held)
     model = ByteTagger(languages, seed=seed)
     if len(drawn):

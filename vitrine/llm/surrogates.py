@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.words import slices
 
+#: The part of an address before the @ has 64 characters at most and a domain 127 labels, which keeps the search linear in long unbroken texts.
 _PATTERN = regex.compile(r"""
-    (?P<email>[\p{L}\p{N}._%+-]*[\p{L}\p{N}_%+-]@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,})
+    (?P<email>[\p{L}\p{N}._%+-]{0,63}[\p{L}\p{N}_%+-]@(?:[\p{L}\p{N}-]{1,63}\.){1,126}\p{L}{2,})
   | (?P<token>(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}]))
   | (?P<ip>(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\p{N}]|\.\p{N}))
   | (?P<card>(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{4}(?![\p{L}\p{N}]))
@@ -58,9 +59,10 @@ def scramble(values: list[int], sizes: list[int], key: bytes, kind: str) -> list
     values, half = list(values), len(values) // 2
     for step in range(6):
         moved, source = (range(half), values[half:]) if step % 2 else (range(half, len(values)), values[:half])
+        seed = hashlib.blake2b(repr((kind, step, sizes, source)).encode(), key=key).digest()
         for n, i in enumerate(moved):
             if n % 16 == 0:
-                drawn = hashlib.blake2b(repr((kind, step, n, sizes, source)).encode(), key=key).digest()
+                drawn = hashlib.blake2b(n.to_bytes(8), key=seed).digest()
             values[i] = (values[i] + int.from_bytes(drawn[4 * (n % 16):4 * (n % 16) + 4])) % sizes[i]
     return values
 
