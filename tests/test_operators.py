@@ -13,6 +13,7 @@ from vitrine.functions.text import clean_text
 from vitrine.operators.graph import connected_components
 from vitrine.operators.pairs import pair_counts
 from vitrine.operators.ranking import count_below, top_k
+from vitrine.operators.spread import join_unique
 
 
 def _brute_pairs(rows, min_groups):
@@ -72,3 +73,19 @@ def test_round_half_away_from_zero(spark):
     rows = [(2.5,), (-2.5,), (0.125,), (10.005,), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "x double").select(round_half_away("x", 2)).collect()]
     assert got[0] == 2.5 and got[1] == -2.5 and got[2] == 0.13 and got[4] is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_unique_spreads_a_hot_key_and_keeps_every_row(spark, how):
+    fact = spark.range(2000).select("id", F.when(F.col("id") < 1500, "hot").when(F.col("id") < 1990, F.concat(F.lit("k"), F.col("id") % 50)).alias("key"))
+    dim = spark.createDataFrame([("hot", 1), ("k1", 2), (None, 3), ("unused", 4)], "key string, v int").dropDuplicates(["key"])
+    joined = join_unique(fact, dim.hint("merge"), "key", how)
+    assert joined.columns == ["key", "id", "v"]
+    assert sorted(map(str, joined.collect())) == sorted(map(str, fact.join(dim, "key", how).collect()))
+    assert "_part" in joined._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1]
+
+
+def test_components_of_a_long_chain(spark):
+    rows = [(f"n{i:03}", f"l{i + j}") for i in range(60) for j in (0, 1)]
+    found = connected_components(spark.createDataFrame(rows, "n string, l string"), "n", "l").collect()
+    assert len(found) == 60 and {r["componente"] for r in found} == {"n000"}

@@ -3,11 +3,11 @@
 The graph is bipartite: entities (customer keys) and link values (an e-mail, a
 phone number). Labels start as the entity key and propagate by minimum:
 a link takes the smallest label of its entities, an entity the smallest label
-of its links. Each round is two aggregations and two joins, so a link shared
-by a huge number of entities is reduced by partial aggregation instead of
-being expanded into all pairs. Labels are checkpointed every round to keep the
-lineage short; rounds stop when no label changes (about half the component
-diameter).
+of its links. A label is itself an entity, so each entity then also takes the
+label of its label, which shortens long chains. A link shared by a huge number
+of entities is reduced by partial aggregation instead of being expanded into all
+pairs. Labels are checkpointed every round to keep the lineage short; rounds
+stop when no label changes.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.spread import join_unique
 from vitrine.session import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """(node, link) rows -> (node, componente) where componente is the smallest node of its component.
 
     Only nodes with at least one link appear; an unlinked node is its own component.
@@ -26,13 +27,11 @@ def connected_components(memberships: DataFrame, node: str, link: str, max_round
     checkpoint_root(memberships.sparkSession)
     edges = memberships.select(node, link).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("componente", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("componente").alias("_l"))
-        new = (edges.join(link_label, link).groupBy(node).agg(F.min("_l").alias("componente"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("componente", "_old"), node).filter(
-            F.col("componente") != F.col("_old")).limit(1).count()
+        near = join_unique(edges, link_label, link).groupBy(node).agg(F.min("_l").alias("componente"))
+        further = labels.select(F.col(node).alias("componente"), F.col("componente").alias("_further"))
+        new = join_unique(near, further, "componente").select(node, F.least("componente", "_further").alias("componente")).checkpoint()
+        if new.join(labels.withColumnRenamed("componente", "_old"), node).filter("componente <> _old").isEmpty():
+            return new
         labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

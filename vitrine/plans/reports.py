@@ -14,6 +14,7 @@ from vitrine.functions.dates import day_start, days_between, utc_date
 from vitrine.functions.params import Day, date_param
 from vitrine.functions.labels import stock_band, value_tier
 from vitrine.operators.activity import attach_activity
+from vitrine.operators.spread import join_unique
 from vitrine.plans.cleanse import completed
 
 # View names under which the reports are published.
@@ -65,7 +66,7 @@ def product_performance(products: DataFrame, tx: DataFrame) -> DataFrame:
 
 def sales_with_products(products: DataFrame, tx: DataFrame, product_cols: list[str]) -> DataFrame:
     """Completed sales paired with the cleansed product of the same key; unpaired sales drop."""
-    return completed(tx).join(products.select("id_produto", *product_cols), "id_produto", "inner")
+    return join_unique(completed(tx), products.select("id_produto", *product_cols), "id_produto")
 
 
 def category_sales(products: DataFrame, tx: DataFrame) -> DataFrame:

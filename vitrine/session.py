@@ -17,12 +17,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder already
-    set on the context). Only when neither exists, as in local runs and tests,
-    does it create a private folder and register it with the context.
+    set on the context). When neither exists, a local run gets a private folder,
+    and a cluster, whose machines would not share one, gets an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="vitrine-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
