@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
@@ -56,3 +57,51 @@ def test_stream_result_ignores_arrival_order(spark, tmp_path):
     assert_same(state.report("gasto_por_cliente"), sales.customer_spend(expected).toPandas(), key=["id_cliente"])
     assert_same(state.report("receita_por_hora"), sales.hourly_revenue(expected).toPandas(), key=["janela_inicio"])
     assert state.report("vendas_diarias").filter(F.col("data_venda") == dt.date(2024, 5, 2)).count() == 0
+
+
+class _StoppingLake(Lakehouse):
+    """Stops once, just before or just after the chosen snapshot write."""
+
+    left: int | None = None
+    after = False
+
+    def write_snapshot(self, table, df):
+        if self.left is not None:
+            self.left -= 1
+        stops = self.left == 0
+        if stops and not self.after:
+            self.left = None
+            raise InterruptedError(table)
+        path = super().write_snapshot(table, df)
+        if stops:
+            self.left = None
+            raise InterruptedError(table)
+        return path
+
+
+def test_a_batch_stopped_between_any_two_writes_counts_every_sale_once(spark):
+    """One sale moves to another day, hour and customer in every batch; each batch stops once and is replayed."""
+    def sale(load: int):
+        when = dt.datetime(2024, 5, 20, load, tzinfo=UTC)
+        return [("T1", f"C{load}", "P1", 1, 10.0, 10.0, dt.datetime(2024, 5, load, load, tzinfo=UTC), "completed", "pix",
+                 when, load, f"load{load}.json", when, 0)]
+
+    lake = _StoppingLake(spark, scratch_path(spark, "stopping-test"))
+    state = sales.SalesState(spark, lake, NOW, buckets=2)
+    rows = sale(1) + _rows(1, dt.datetime(2024, 5, 20, 1, tzinfo=UTC), [("T2", 2, "completed", 1)])
+    state.apply(spark.createDataFrame(rows, TRANSACTIONS.raw_ddl))
+    # Three reports and the commit are written, in this order; the last case stops after the commit.
+    for load, (write, after) in enumerate([(1, False), (2, False), (3, False), (4, False), (4, True)], start=2):
+        batch = spark.createDataFrame(sale(load), TRANSACTIONS.raw_ddl)
+        lake.left, lake.after = write, after
+        with pytest.raises(InterruptedError):
+            state.apply(batch)
+        days = {r["data_venda"].day for r in state.report("vendas_diarias").collect()}
+        assert days == {1, load if after else load - 1}
+        state.apply(batch)
+        rows += sale(load)
+        expected = cleanse.clean_transactions(spark.createDataFrame(rows, TRANSACTIONS.raw_ddl), NOW)
+        assert_same(state.table(), expected.toPandas(), key=["id_transacao"])
+        assert_same(state.report("vendas_diarias"), reports.daily_sales(expected).toPandas(), key=["data_venda"])
+        assert_same(state.report("gasto_por_cliente"), sales.customer_spend(expected).toPandas(), key=["id_cliente"])
+        assert_same(state.report("receita_por_hora"), sales.hourly_revenue(expected).toPandas(), key=["janela_inicio"])

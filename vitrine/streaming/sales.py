@@ -64,15 +64,19 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[], Column],
 }
 
 
+def _bucket_paths(pointers: dict[str, str]) -> list[str]:
+    return [path for part, path in pointers.items() if part.isdigit()]
+
+
 class SalesState:
     """Cleansed sales state and the maintained reports in a lake folder.
 
     The state is split into ``buckets`` by a hash of the sale key. A batch
-    rewrites only the buckets its keys fall in, as new folders, and then
-    commits by writing a new version of a small pointer table (one row per
-    bucket: its current folder). Readers follow the newest complete pointer
-    version, so a crash never exposes a half-written bucket and a replayed
-    batch merges to the same result. Frequent small micro-batches therefore
+    rewrites only the buckets its keys fall in and the reports, as new folders,
+    and then commits all of them at once by writing a new version of a small
+    pointer table (one row per bucket and report: its current folder). Readers
+    follow the newest complete pointer version. A batch that stopped before it
+    has changed nothing, and a replayed batch gives the same result. Frequent small micro-batches therefore
     cost in proportion to the buckets they touch, not to the whole state.
     """
 
@@ -84,13 +88,13 @@ class SalesState:
         self.reports_kept = tuple(reports_kept)
         self.buckets = buckets
 
-    def _pointers(self) -> dict[int, str]:
-        """Current folder of each bucket (at most ``buckets`` rows)."""
+    def _pointers(self) -> dict[str, str]:
+        """Current folder of each bucket, named by its number, and of each report."""
         index = self.lake.snapshot(STATE_INDEX)
-        return {} if index is None else {r["bucket"]: r["path"] for r in index.collect()}
+        return {} if index is None else {r["part"]: r["path"] for r in index.collect()}
 
     def state(self) -> DataFrame | None:
-        paths = list(self._pointers().values())
+        paths = _bucket_paths(self._pointers())
         return self.spark.read.parquet(*paths) if paths else None
 
     def table(self) -> DataFrame:
@@ -102,7 +106,8 @@ class SalesState:
         return state.select(*CLEAN_TRANSACTION_COLUMNS)
 
     def report(self, name: str) -> DataFrame | None:
-        return self.lake.snapshot(name)
+        path = self._pointers().get(name)
+        return self.spark.read.parquet(path) if path else None
 
     def _bucket(self):
         return F.pmod(F.xxhash64("id_transacao"), F.lit(self.buckets)).cast("int")
@@ -115,7 +120,7 @@ class SalesState:
                   .withColumn("atualizado_em", timestamp_param(self.now)).select(*cols)
                   .withColumn("_bucket", self._bucket()).cache())
         try:
-            touched = sorted(r["_bucket"] for r in newest.select("_bucket").distinct().collect())
+            touched = sorted(str(r["_bucket"]) for r in newest.select("_bucket").distinct().collect())
             if not touched:
                 return
             pointers = self._pointers()
@@ -127,15 +132,15 @@ class SalesState:
             (merged.withColumn("_bucket", self._bucket()).repartition("_bucket")
              .write.mode("errorifexists").partitionBy("_bucket").parquet(folder))
             pointers.update({b: f"{folder}/_bucket={b}" for b in touched})
-            self.lake.write_snapshot(STATE_INDEX, self.spark.createDataFrame(
-                sorted(pointers.items()), "bucket int, path string"))
             new_rows = self.spark.read.parquet(*[pointers[b] for b in touched]).select(*cols)
             # Keys whose stored version changed: the batch's winners, with their previous versions.
             won = new_rows.join(newest.select("id_transacao", *NEWEST_FIRST), ["id_transacao", *NEWEST_FIRST], "left_semi")
             before = old.join(won.select("id_transacao"), "id_transacao", "left_semi") if old is not None else None
-            state = self.spark.read.parquet(*pointers.values())
+            state = self.spark.read.parquet(*_bucket_paths(pointers))
             for name in self.reports_kept:
-                self._update_report(name, won, before, state)
+                pointers[name] = self._write_report(name, won, before, state)
+            self.lake.write_snapshot(STATE_INDEX, self.spark.createDataFrame(
+                sorted(pointers.items()), "part string, path string").coalesce(1))
         finally:
             newest.unpersist()
 
@@ -144,7 +149,8 @@ class SalesState:
         versions = [int(n[2:]) for n in self.lake._children(base) if n.startswith("v=") and n[2:].isdigit()]
         return f"{base}/v={(max(versions) + 1 if versions else 1):08d}"
 
-    def _update_report(self, name: str, won: DataFrame, before: DataFrame | None, state: DataFrame) -> None:
+    def _write_report(self, name: str, won: DataFrame, before: DataFrame | None, state: DataFrame) -> str:
+        """Writes the report after this batch to a new folder, which the caller commits."""
         build, group, key = REPORTS[name]
         touched = won.select(group().alias(key))
         if before is not None:
@@ -154,7 +160,7 @@ class SalesState:
         fresh = build(affected.select(*CLEAN_TRANSACTION_COLUMNS))
         current = self.report(name)
         updated = fresh if current is None else current.join(touched, key, "left_anti").unionByName(fresh)
-        self.lake.write_snapshot(name, updated)
+        return self.lake.write_snapshot(name, updated)
 
 
 def start_sales_stream(raw_rows: DataFrame, state: SalesState, checkpoint: str,
