@@ -155,6 +155,28 @@ def test_surrogates_keep_format_and_stay_distinct(spark):
     assert collisions(replaced).isEmpty()
 
 
+#: Numbers made up for the test, in forms of several countries.
+PHONES = ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+33612345678", "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+49 30 1234567",
+          "+49 (0)30 1234567", "030 1234567", "(030) 1234567", "0171/1234567", "089 12 34 56", "+34 612 34 56 78", "612 34 56 78", "612-345-678", "+1 (212) 555-0199",
+          "212-555-0199", "020 7946 0958", "+44 20 7946 0958"]
+ADDRESSES = ["2001:db8:85a3:0:0:8a2e:370:7334", "2001:db8::8a2e:370:7334", "fe80::1", "2001:DB8::", "192.0.2.17"]
+
+
+@pytest.mark.parametrize(("kind", "entity"), [("phone", p) for p in PHONES] + [("ip", a) for a in ADDRESSES])
+def test_phone_and_address_forms_are_replaced(kind, entity):
+    text, found = replace_entities(f"Write to {entity}, or wait.", b"key")
+    assert [(k, e) for k, e, _ in found] == [(kind, entity)] and entity not in text
+    again = replace_entities(text, b"key")[1]
+    assert [(k, e) for k, e, _ in again] == [(kind, found[0][2])]  # still of the same form
+
+
+@pytest.mark.parametrize("plain", [
+    "1234567", "612345678", "1 234 567 890", "612 345 678", "612.345.678", "01.02.2024 12:30", "2024-01-02 03:04:05", "0.12345678", "1,234,567.89", "12:30:45",
+    "0900-1700", "std::vector", "x[::2]", "a::b", "00:1b:44:11:3a:b7", "3.14159 26535", "2020 2021 2022"])
+def test_plain_numbers_stay(plain):
+    assert replace_entities(f"It says {plain}, no more.", b"key") == (f"It says {plain}, no more.", [])
+
+
 def test_language_model_beats_word_frequencies(spark):
     rng = random.Random(4)
     made = []

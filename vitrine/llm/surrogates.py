@@ -27,14 +27,30 @@ from vitrine.llm.words import slices
 _PATTERN = regex.compile(r"""
     (?P<email>[\p{L}\p{N}._%+-]{0,63}[\p{L}\p{N}_%+-]@(?:[\p{L}\p{N}-]{1,63}\.){1,126}\p{L}{2,})
   | (?P<token>(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}]))
-  | (?P<ip>(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\p{N}]|\.\p{N}))
+  | (?P<ip>(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\p{N}]|\.\p{N})
+      |(?<![\p{L}\p{N}:.])(?=[a-fA-F:]*[0-9])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6}
+        |(?:[0-9a-fA-F]{1,4}:){2,7}:)(?![\p{L}\p{N}]|:[\p{L}\p{N}:]))
   | (?P<card>(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{4}(?![\p{L}\p{N}]))
-  | (?P<phone>(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![\p{L}\p{N}])
-      |(?<![\p{L}\p{N}])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}]))
+  | (?P<phone>(?<![\p{L}\p{N}+])(?:\+|00)33[ .-]?(?:\(0\)[ ]?)?[1-9](?:[ .-]?[0-9]{2}){4}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+])(?:\+|00)34[ .-]?[6-9](?:[ .-]?[0-9]){8}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+])(?:\+|00)(?:49|4[1345]|3[0-9]|351)[ .-]?(?:\(0\)[ ]?)?[1-9][0-9]{0,4}(?:[ ./-]{1,3}[0-9]{2,9}){1,4}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+])\+[1-9](?:[ ./()-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+.,/-])0[1-9](?:(?:[ ][0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+.,/-])(?:\(0[1-9][0-9]{1,3}\)[ ]?|0[1-9][0-9]{1,3}(?:[ ]?[/-][ ]?|[ ]))
+        (?:[1-9][0-9]{4,8}|[1-9][0-9]{1,2}(?:[ -][0-9]{2,3}){1,3}|[0-9]{3,4}[ -][0-9]{4})(?![\p{L}\p{N}])
+      |(?<![\p{L}\p{N}+.,/-]|[0-9][ ])[6-9][0-9]{2}(?:(?:[ ][0-9]{2}){3}|(?:\.[0-9]{2}){3}|(?:-[0-9]{2}){3}|(?:-[0-9]{3}){2})(?![\p{L}\p{N}]|[ ][0-9]))
   | (?P<name>(?<=(?<!\p{L})(?:Mrs?\.?|Ms\.?|Dr\.?|Prof\.?|Herrn?|Frau|Señora?|Sra?\.?|Madame|Monsieur|Mme\.?)[ ])
       \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2})
 """, regex.VERBOSE)
 
+#: What stays of a phone number: the country, or the first digits that tell a national form from the others.
+_PHONE_CODE = regex.compile(r"""
+    \+[0-9]{1,3}(?:[ ]?\(0\)|(?=[ .(-]))
+  | (?!\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$)(?:00[1-9][0-9](?:[ ]?\(0\))?|\(?0[1-9]|[6-9](?=[0-9]{2}[ .-][0-9]{2,3}[ .-]))
+  |""", regex.VERBOSE)
+
 #: Every entity needs one of these signs; most texts have none and are passed on at once.
 _SIGN = re.compile("[0-9@]")
 _TITLES = ("Mr", "Ms", "Dr", "Prof", "Herr", "Frau", "Señor", "Sr", "Madame", "Monsieur", "Mme")
@@ -99,10 +115,16 @@ def _card(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    code = regex.match(r"\+[0-9]{1,3}(?=[ .(-])|", text)[0]  # the country stays
+    code = _PHONE_CODE.match(text)[0]
     return code + _letters(text[len(code):], key, f"phone {code}")
 
 
+def _ip(text: str, key: bytes) -> str:
+    if ":" in text:
+        return _letters(text, key, "ip6", ["0123456789", "abcdef", "ABCDEF"])
+    return ".".join(map(str, scramble([int(x) for x in text.split(".")], [256] * 4, key, "ip")))
+
+
 def _name(text: str, key: bytes) -> str:
     def other(word: str) -> str:
         if word in _GENDER:
@@ -117,9 +139,8 @@ def _name(text: str, key: bytes) -> str:
 
 
 _REPLACE: dict[str, Callable[[str, bytes], str]] = {
-    "email": _email, "card": _card, "phone": _phone, "name": _name,
+    "email": _email, "card": _card, "phone": _phone, "name": _name, "ip": _ip,
     "token": lambda t, key: _letters(t, key, "token", ["0123456789abcdef"] if t == t.lower() else ["0123456789ABCDEF"]),
-    "ip": lambda t, key: ".".join(map(str, scramble([int(x) for x in t.split(".")], [256] * 4, key, "ip"))),
 }
 
 
