@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm.byte_bpe import ByteBPE, decode_ids, encode_texts
 from vitrine.llm.language_id import ByteTagger, train, with_language
@@ -19,6 +20,7 @@ from vitrine.llm.quality import rule_quality
 from vitrine.llm.sharding import shard_texts, smallest_capacity
 from vitrine.llm.similarity_join import near_points, similar_texts
 from vitrine.llm.surrogates import collisions, replace_entities, with_surrogates
+from vitrine.llm.tables import read_table
 from vitrine.llm.warc import derivatives, digest, read_record
 from vitrine.llm.winnowing import fingerprint, likeness, with_next
 
@@ -93,6 +95,15 @@ def test_quality_figures_equal_plain_count(docs):
         assert not (row.base_failed and row.kept)
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_verdicts_hold_as_the_corpus_grows(spark, data_dir, size):
+    docs, labels = (read_table(spark, os.path.join(data_dir, size), name) for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1 and toxic = 0 and crc32(cast(doc_id as string)) % 5 <> 0")
+    judged = rule_quality(docs, trusted).where("not base_failed").join(labels, "doc_id").join(trusted.select("doc_id"), "doc_id", "left_anti")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] <= 0.03 and kept[1] >= 0.97
+
+
 def test_bpe_equals_tiktoken_and_round_trips(docs, ranks):
     import tiktoken
 

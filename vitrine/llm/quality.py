@@ -1,6 +1,7 @@
 """Quality rules for texts: countable rules and a log-likelihood ratio against a trusted sample.
 
-Words and pairs of neighbouring words are hashed into ``BUCKETS`` buckets. Two
+Words and pairs of neighbouring words are hashed into buckets, whose number
+grows with the corpus so that rare words keep buckets of their own kind. Two
 multinomials over the buckets are counted, one over the trusted documents and
 one over the whole corpus. A document's score is the sum of its buckets' log
 ratios, divided by their number, so length does not matter. A document is kept
@@ -13,33 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import SPACES, grams, let, words
-from vitrine.llm.tables import join_small
+from vitrine.llm.tables import join_small, stored
 
-BUCKETS = 1 << 14
+#: One bucket for so many characters of text, and the number that small corpora have.
+BUCKET_CHARS, LEAST_BUCKETS = 128, 1 << 12
+#: Ratios gathered at a time, so that no task sorts the whole table.
+_CHUNK = 1 << 12
 SYMBOLS = "#*$%&|<>"
 MIN_SCORE = -0.12
 
 
-def _features(tokens: Column) -> Column:
+def bucket_count(docs: DataFrame) -> int:
+    """In proportion to the length of all texts, which new words and word pairs never outgrow."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(LEAST_BUCKETS, chars // BUCKET_CHARS)
+
+
+def _features(tokens: Column, buckets: int) -> Column:
     """Buckets of all words and of all pairs of neighbouring words."""
     keys = F.transform(tokens, lambda w: F.xxhash64(w))
-    return let(keys, lambda k: F.transform(F.concat(k, grams(k, 2)), lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")))
+    return let(keys, lambda k: F.transform(F.concat(k, grams(k, 2)), lambda x: F.pmod(x, F.lit(buckets)).cast("int")))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """One row: the array of log(trusted share / corpus share) by bucket.
 
     ``trusted`` has the doc_id of every trusted document. Buckets are smoothed by
     one count. Without trusted documents every ratio is near zero.
     """
     marked = join_small(docs.select("doc_id", "text"), trusted.select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
-    counts = (marked.select(F.explode(_features(words(F.coalesce("text", F.lit(""))))).alias("bucket"), "_trusted")
-              .groupBy("bucket").agg(F.count("*").alias("all"), F.count("_trusted").alias("good")))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
-    listed = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "all", "good"))).alias("b"),
-                       (F.sum("all") + BUCKETS).alias("n_all"), (F.sum("good") + BUCKETS).alias("n_good"))
-    return listed.select(F.transform("b", lambda x: F.log((x["good"] + 1) / F.col("n_good")) - F.log((x["all"] + 1) / F.col("n_all")))
-                         .alias("ratios"))
+    counts = stored(marked.select(F.explode(_features(words(F.coalesce("text", F.lit(""))), buckets)).alias("bucket"), "_trusted")
+                    .groupBy("bucket").agg(F.count("*").alias("all"), F.count("_trusted").alias("good")), "buckets")
+    n_all, n_good = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+
+    def ratio(good: Column, every: Column) -> Column:
+        return (F.log((good + 1) / F.lit(n_good + buckets)) - F.log((every + 1) / F.lit(n_all + buckets))).cast("float")
+
+    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
+    chunks = every.groupBy(F.floor(F.col("bucket") / _CHUNK).alias("chunk")).agg(
+        F.array_sort(F.collect_list(F.struct("bucket", ratio(F.col("good"), F.col("all")).alias("ratio"))))["ratio"].alias("ratios"))
+    return chunks.agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ratios")))["ratios"]).alias("ratios"))
 
 
 def _repeated_words(keys: Column) -> Column:
@@ -62,16 +76,17 @@ def rule_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCO
     blank text has no words, fails the base rules and scores zero.
     """
     text = F.coalesce("text", F.lit(""))
+    buckets = bucket_count(docs)
     has_word = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
 
     def figures(w: Column) -> Column:
-        score = let(F.col("_ratios"), lambda r: let(_features(w), lambda f: F.when(F.size(f) > 0, F.aggregate(
+        score = let(F.col("_ratios"), lambda r: let(_features(w, buckets), lambda f: F.when(F.size(f) > 0, F.aggregate(
             f, F.lit(0.0), lambda total, b: total + F.get(r, b)) / F.size(f)).otherwise(0.0)))
         return F.struct(F.size(w).cast("long").alias("n_words"),
                         let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("n_repeat_words"),
                         score.alias("score"))
 
-    base = docs.withColumn("_ratios", log_ratios(docs, trusted).scalar()).withColumns({
+    base = docs.withColumn("_ratios", log_ratios(docs, trusted, buckets).scalar()).withColumns({
         "_f": let(words(text), figures),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
