@@ -229,6 +229,14 @@ def test_fingerprints_share_long_passages(spark):
     assert all(r.near == 1 for r in rows.values()) and len(rows[5].prints) == 1 and not rows[3].prints
 
 
+@pytest.mark.parametrize("text", ["".join(chr(0x4E00 + i * i % 5003) for i in range(300)), "alpha beta gammadelta", "x1y2" * 3 + "QmFzZTY0IGlzIG5vdCBhIHdvcmQ" * 4])
+def test_texts_without_many_spaces_share_their_parts(spark, text):
+    cut = text[:len(text) * 2 // 3] + "another end"
+    row = spark.createDataFrame([(text, cut)], "a string, b string").select(
+        F.size(fingerprint(F.col("a"))).alias("n"), likeness(fingerprint(F.col("a"))["hash"], fingerprint(F.col("b"))["hash"]).alias("near")).first()
+    assert row.n > 1 and row.near > 0
+
+
 def test_shards_are_as_small_as_possible(docs):
     rng = random.Random(6)
     for _ in range(200):

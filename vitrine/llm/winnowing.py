@@ -4,6 +4,10 @@ The hashes of all ``GRAM`` neighbouring words are rolled over the text. Of every
 ``WINDOW`` neighbouring hashes the smallest is chosen, the rightmost if tied,
 and kept, in 32 bits, with its position. Two texts that share a passage of
 ``GRAM + WINDOW - 1`` words or more therefore share a fingerprint entry.
+
+Words of more than ``LONG`` characters, such as sentences of languages written
+without spaces, count as that many words of one character. So do all words of a
+text that has fewer words than a gram.
 """
 
 from __future__ import annotations
@@ -14,13 +18,20 @@ from pyspark.sql.window import Window
 
 from vitrine.llm.columns import grams, let, words
 
-GRAM, WINDOW = 5, 8
+GRAM, WINDOW, LONG = 5, 8, 32
+
+
+def _pieces(w: Column, gram: int) -> Column:
+    """The words, or characters where words are too long or too few."""
+    few = F.size(w) < gram
+    return F.when(few | F.exists(w, lambda x: F.length(x) > LONG), F.flatten(F.transform(
+        w, lambda x: F.when(few | (F.length(x) > LONG), F.split(x, "")).otherwise(F.array(x))))).otherwise(w)
 
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """Array of (position, hash) of the chosen word grams, by position.
 
-    A text with fewer words than a gram is one gram; with fewer grams than a
+    A text with fewer characters than a gram is one gram; with fewer grams than a
     window, its smallest gram is chosen. A text without words has no entries.
     """
     def chosen(h: Column) -> Column:
@@ -41,7 +52,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         whole = F.aggregate(k, F.lit(0).cast("long"), lambda a, b: F.xxhash64(a, b))
         return F.when(F.size(k) >= gram, grams(k, gram)).when(F.size(k) > 0, F.array(whole)).otherwise(k)
 
-    return let(let(F.transform(words(text), lambda w: F.xxhash64(w)), rolled), chosen)
+    return let(let(let(words(text), lambda w: F.transform(_pieces(w, gram), lambda x: F.xxhash64(x))), rolled), chosen)
 
 
 def written(positions: Column, hashes: Column) -> Column:
