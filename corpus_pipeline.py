@@ -13,7 +13,7 @@ from vitrine.llm.byte_bpe import encode_texts
 from vitrine.llm.language_id import UNKNOWN, train, with_language
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.queries import ranks_path, surrogate_key
-from vitrine.llm.similarity_join import similar_texts
+from vitrine.llm.similarity_join import distinct_texts
 from vitrine.llm.surrogates import with_surrogates
 from vitrine.llm.tables import read_table, stored
 
@@ -28,9 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every class of near-identical ones."""
-    kept = similar_texts(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of every class of near-identical ones, that with the smallest doc_id if any has one."""
+    return distinct_texts(docs)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from vitrine.llm.mixing import mix_sources
 from vitrine.llm.neural_lm import score_texts
 from vitrine.llm.quality import rule_quality
 from vitrine.llm.sharding import shard_texts, smallest_capacity
-from vitrine.llm.similarity_join import near_points, similar_texts
+from vitrine.llm.similarity_join import distinct_texts, near_points, similar_texts
 from vitrine.llm.surrogates import collisions, replace_entities, with_surrogates
 from vitrine.llm.tables import read_table
 from vitrine.llm.warc import derivatives, digest, read_record
@@ -71,6 +71,17 @@ def test_similar_texts_equal_all_pairs(docs):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_rows_without_or_with_repeated_id_are_kept_once(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(400)], k=100)) for _ in range(4))
+    rows = [(None, a), (None, f"{a} more"), (7, b), (7, b), (7, c), (3, d), (None, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in distinct_texts(docs).collect()]
+    assert len(kept) == 5 and {(7, b), (7, c), (3, d), (None, None)} < set(kept) and {(None, a), (None, f"{a} more")} & set(kept)
+    named = spark.createDataFrame([(None, a), (5, f"{a} more")], "doc_id long, text string")
+    assert [r.component_id for r in similar_texts(named).collect()] == [5, 5]
+
+
 def test_tree_search_equals_all_pairs():
     rng = np.random.default_rng(1)
     counts = rng.poisson(2, (150, 256)).astype(np.int32)

@@ -52,20 +52,20 @@ def _counts(shingles: np.ndarray) -> bytes:
 
 
 def _profile(width: int):
-    names = ["doc_id", "n_shingles", "set_key", "counts", "frequent"]
+    names = ["row_key", "doc_id", "n_shingles", "set_key", "counts", "frequent"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(split_words(part.column("text")), width)
                 ids = part.column("doc_id").cast(pa.int64())
-                yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()),
+                yield pa.record_batch([part.column("row_key"), ids, pa.array([len(s) for s in sets], pa.int64()),
                                        pa.array([_set_key(s) for s in sets], pa.int64()),
                                        pa.array([_counts(s) for s in sets], pa.binary()),
                                        pa.nulls(len(ids), pa.int64())], names)
                 shingle, held = np.unique(np.concatenate(sets), return_counts=True)
                 often = held >= max(3, len(sets) // FREQUENT_ONE_IN)
-                yield pa.record_batch([pa.nulls(often.sum(), pa.int64()), pa.array(held[often], pa.int64()),
+                yield pa.record_batch([pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), pa.int64()), pa.array(held[often], pa.int64()),
                                        pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), pa.binary()),
                                        pa.array(shingle[often].view(np.int64))], names)
     return run
@@ -125,8 +125,8 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int,
     near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").select("a", "b", "counts_a", "counts_b")
                   .mapInArrow(_near(percent), "a long, b long"), "near")
     keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = stored(points.select("set_key", "doc_id").join(keys, "set_key"), "wanted")
-    sets = stored(join_small(texts, wanted, "doc_id").select("text", "set_key")
+    wanted = stored(points.select("set_key", "row_key").join(keys, "set_key"), "wanted")
+    sets = stored(join_small(texts, wanted, "row_key").select("text", "set_key")
                   .mapInArrow(_sets(width), "found long, set_key long, shingles array<long>")
                   .where("found = set_key").drop("found"), "sets")
     both = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
@@ -221,18 +221,21 @@ def _tree_pairs(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_search(percent), "a long, b long").distinct())
 
 
-def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Class of every text under the links "Jaccard similarity >= percent / 100".
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a row_key of its own for each row, so that missing or repeated ids do not matter."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
 
-    ``docs`` has doc_id and text; other columns are ignored. Returns one row per
-    input row: doc_id, n_shingles (size of its set) and component_id (smallest
-    doc_id reachable through links). A null, empty or blank text has no shingles
-    and is linked with nothing. Rows without doc_id take part like others but
-    never name a class.
+
+def text_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Class of every row under the links "Jaccard similarity >= percent / 100".
+
+    ``docs`` comes from ``with_row_key`` and has doc_id and text. Returns one row
+    per input row: row_key, doc_id, n_shingles (size of its set) and label, which
+    all rows of a class share. A null, empty or blank text has no shingles and no label.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = stored(texts.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, counts binary, frequent long"), "profile")
+    texts = docs.select("row_key", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    profile = stored(texts.mapInArrow(_profile(width), "row_key long, doc_id long, n_shingles long, set_key long, counts binary, frequent long"), "profile")
     rows = profile.where("frequent is null")
     # Few by construction: texts hold FREQUENT_ONE_IN times their mean size of such shingles at most.
     frequent = (profile.where("frequent is not null").groupBy("frequent").agg(F.sum("n_shingles").alias("held"))
@@ -243,7 +246,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     shared = cells.groupBy("cell").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("_hi")).where("pivot < _hi")
     members = stored(cells.join(shared.select("cell", "pivot"), "cell").distinct(), "members")
 
-    points = stored(rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+    points = stored(rows.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
                     .join(members.select("set_key").distinct(), "set_key"), "points")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -259,8 +262,29 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     links = stored(links.union(verified(pairs)), "links")
     links = links.union(verified(_tree_pairs(_labelled(members, links), points, percent)))
 
-    classes = rows.join(components(links).withColumnRenamed("id", "set_key"), "set_key", "left").withColumn(
-        "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_key")))
+    return rows.join(components(links).withColumnRenamed("id", "set_key"), "set_key", "left").select(
+        "row_key", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_key")).alias("label"))
+
+
+def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Class of every text, named by its smallest doc_id.
+
+    ``docs`` has doc_id and text; other columns are ignored. Returns one row per
+    input row: doc_id, n_shingles and component_id (smallest doc_id reachable
+    through links). A text without words is linked with nothing. Rows without
+    doc_id take part like others but never name a class.
+    """
+    classes = text_classes(with_row_key(docs.select("doc_id", "text")), width, percent)
     smallest = classes.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return classes.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row of every class: that with the smallest doc_id, or any one if no row has an id. Texts without words all stay."""
+    rows = with_row_key(docs)
+    classes = text_classes(rows)
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = (classes.where("label is not null").groupBy("label").agg(F.min(first)["row_key"].alias("row_key")).select("row_key")
+            .union(classes.where("label is null").select("row_key")))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
