@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.byte_bpe import decode_ids, encode_texts
+from vitrine.llm.centroids import centroid_digests, cluster_vectors
+from vitrine.llm.fill_middle import fill_middle, restored
+from vitrine.llm.hyper_minhash import near_duplicates
 from vitrine.llm.language_id import train, with_language
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.neural_lm import score_texts
@@ -96,3 +99,25 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of each document; a tenth of the documents is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_texts(read_table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-identical documents that each document belongs to, and whether it is the one kept of its class."""
+    return near_duplicates(read_table(spark, root, "documents"))
+
+
+def fill_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    made = fill_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each embedding, with the summed distances of its cluster and of all, and a digest of its centroid."""
+    clusters, centroids = cluster_vectors(read_table(spark, root, "embeddings"))
+    digests = spark.createDataFrame(list(enumerate(centroid_digests(centroids))), "cluster int, centroid_sha256 string")
+    sums = clusters.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    inertia = clusters.agg(F.sum("distance")).scalar()
+    return clusters.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256")

@@ -10,12 +10,9 @@ The tree's root spreads points over cells so that no linked pair is separated:
 sets with a Jaccard similarity of at least ``t`` share one of the first
 ``n - ceil(t * n) + 1`` shingles in any fixed order, so these shingles are the
 cells a point lies in. Shingles that very many texts hold come last in that
-order; the choice only moves work, never results.
-
-Inside the cells, each point is first compared with one pivot, which settles
-groups of copies in one comparison per text. Only cells that still hold more
-than one class are searched by tree: boxes against boxes, points against points
-of the surviving boxes, and at last the shingle sets themselves.
+order; the choice only moves work, never results. Inside a cell, a packed tree
+is searched from its top: boxes against boxes, points against points of the
+surviving boxes, and at last the shingle sets themselves.
 """
 
 from __future__ import annotations
@@ -27,243 +24,124 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import components
-from vitrine.llm.tables import join_small, stored
-from vitrine.llm.words import mix, shingle_sets, slices, split_words
+from vitrine.llm.set_links import linked_classes, row_key, set_key, text_sets
+from vitrine.llm.tables import discard, stored
 
 GROUPS = 256
-#: Points in a leaf of the tree, and in a block of a cell that is searched in parts.
-LEAF, BLOCK = 32, 2048
+#: Children of a node of the tree.
+FAN = 16
+#: The largest count that a point holds; it stands for any larger one, too.
+FULL = 255
 #: A shingle comes late in the order if it is in one of this many texts or more.
 FREQUENT_ONE_IN = 500
 _LAST = np.uint64(1 << 63)
+#: Pairs of boxes or points that are compared at once.
+_PAIRS = 1 << 13
 
 
-def _set_key(shingles: np.ndarray) -> int:
-    """One signed 64-bit key of a whole set."""
-    if not len(shingles):
-        return 0
-    return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
-
-
-def _counts(shingles: np.ndarray) -> bytes:
-    """The point of a set: how many of its shingles fall into each group."""
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes()
+def _point(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each group."""
+    return np.minimum(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), FULL).astype(np.uint8).tobytes()
 
 
 def _profile(width: int):
-    names = ["row_key", "doc_id", "n_shingles", "set_key", "counts", "frequent"]
+    """Rows of two kinds: a text's figures, and a shingle that is frequent in a part of the texts."""
+    names = ["row_key", "doc_id", "size", "set_key", "point", "frequent"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = shingle_sets(split_words(part.column("text")), width)
-                ids = part.column("doc_id").cast(pa.int64())
-                yield pa.record_batch([part.column("row_key"), ids, pa.array([len(s) for s in sets], pa.int64()),
-                                       pa.array([_set_key(s) for s in sets], pa.int64()),
-                                       pa.array([_counts(s) for s in sets], pa.binary()),
-                                       pa.nulls(len(ids), pa.int64())], names)
-                shingle, held = np.unique(np.concatenate(sets), return_counts=True)
-                often = held >= max(3, len(sets) // FREQUENT_ONE_IN)
-                yield pa.record_batch([pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), pa.int64()), pa.array(held[often], pa.int64()),
-                                       pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), pa.binary()),
-                                       pa.array(shingle[often].view(np.int64))], names)
+        for part, sets in text_sets(batches, width):
+            yield pa.record_batch([part.column("row_key"), part.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array([set_key(s) for s in sets], pa.int64()), pa.array([_point(s) for s in sets], pa.binary()),
+                                   pa.nulls(len(sets), pa.int64())], names)
+            shingle, held = np.unique(np.concatenate(sets), return_counts=True)
+            often = held >= max(3, len(sets) // FREQUENT_ONE_IN)
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield pa.record_batch([none, none, pa.array(held[often], pa.int64()), none, pa.nulls(len(none), pa.binary()), pa.array(shingle[often].view(np.int64))], names)
     return run
 
 
 def _cells(width: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = frequent.value
-        for batch in batches:
-            for part in slices(batch):
-                cells, keys, seen = [], [], set()
-                for shingles in shingle_sets(split_words(part.column("text")), width):
-                    key = _set_key(shingles)
-                    if len(shingles) and key not in seen:
-                        seen.add(key)
-                        order = np.where(np.isin(shingles, late, assume_unique=True), shingles | _LAST, shingles & ~_LAST)
-                        first = len(order) - -(-percent * len(order) // 100) + 1
-                        cells.append(np.sort(order)[:first])
-                        keys.append(np.full(len(cells[-1]), key))
-                if cells:
-                    yield pa.record_batch([pa.array(np.concatenate(cells).view(np.int64)),
-                                           pa.array(np.concatenate(keys))], ["cell", "set_key"])
-    return run
-
-
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = shingle_sets(split_words(part.column("text")), width)
-                yield pa.record_batch([pa.array([_set_key(s) for s in sets], pa.int64()), part.column("set_key"),
-                                       pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["found", "set_key", "shingles"])
-    return run
-
-
-def _near(percent: int):
-    """Keeps the pairs whose points are close enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("counts_a", "counts_b"))
-            near = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+        late, seen = frequent.value, set()
+        for _, sets in text_sets(batches, width):
+            cells, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for shingles in sets:
+                key = set_key(shingles)
+                if len(shingles) and key not in seen:
+                    seen.add(key)
+                    order = np.where(np.isin(shingles, late, assume_unique=True), shingles | _LAST, shingles & ~_LAST)
+                    first = len(order) - -(-percent * len(order) // 100) + 1
+                    cells.append(np.partition(order, first - 1)[:first])
+                    keys.append(np.full(first, key))
+            yield pa.record_batch([pa.array(np.concatenate(cells).view(np.int64)), pa.array(np.concatenate(keys))], ["cell", "set_key"])
     return run
 
 
-def _enough(overlap, size_a: str, size_b: str, percent: int):
-    """overlap / (a + b - overlap) >= percent / 100, in whole numbers."""
-    return (100 + percent) * overlap >= percent * (F.col(size_a) + F.col(size_b))
-
+def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Upper bound of the shingles that two rows of counts can share; without limit where both hold a full count."""
+    least = np.minimum(a, b)
+    return least.sum(axis=-1, dtype=np.int64) + (least.max(axis=-1, initial=0) >= FULL) * (1 << 40)
 
-def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) pairs whose sets really are similar enough; only sets of close points are made."""
-    def side(df, s):
-        return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
 
-    at = points.select("set_key", "counts")
-    near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").select("a", "b", "counts_a", "counts_b")
-                  .mapInArrow(_near(percent), "a long, b long"), "near")
-    keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = stored(points.select("set_key", "row_key").join(keys, "set_key"), "wanted")
-    sets = stored(join_small(texts, wanted, "row_key").select("text", "set_key")
-                  .mapInArrow(_sets(width), "found long, set_key long, shingles array<long>")
-                  .where("found = set_key").drop("found"), "sets")
-    both = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
-        "a", "b", F.size("shingles_a").alias("size_a"), F.size("shingles_b").alias("size_b"),
-        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap"))
-    return both.where(_enough(F.col("overlap"), "size_a", "size_b", percent)).select("a", "b").distinct()
-
-
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the cells that hold more than one class, each with its class so far."""
-    found = components(links)
-    rows = (members.select("cell", "set_key").join(found.withColumnRenamed("id", "set_key"), "set_key", "left")
-            .withColumn("label", F.coalesce("label", "set_key")))
-    open_cells = rows.groupBy("cell").agg(
-        F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.count("*").alias("held")).where("_lo < _hi")
-    return stored(rows.join(open_cells.select("cell", "held"), "cell"), "open-cells")
+def pair_test(percent: int):
+    """Test for rows of pairs, by their points."""
+    def test(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        return (100 + percent) * _overlap(a, b) >= percent * (size_a + size_b)
+    return test
 
 
 def near_points(counts: np.ndarray, size: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs of different labels that neither box nor point bounds rule out.
 
-    The points are packed into leaves of an R-tree by label and size. A leaf's
-    box is its upper corner and its range of sizes.
+    The points are packed into a tree by label and size. A node's box is its upper
+    corner and its ranges of sizes and labels; pairs of nodes are followed from
+    the root down to the points.
     """
     order = np.lexsort((size, label))
-    starts = np.arange(0, len(order), LEAF)
-    corner = np.maximum.reduceat(counts[order], starts)
-    low, high = np.minimum.reduceat(size[order], starts), np.maximum.reduceat(size[order], starts)
-    first, last = label[order][starts], label[order][np.minimum(starts + LEAF, len(order)) - 1]
-    left, right = [], []
-    for i in range(len(starts)):
-        bound = np.minimum(corner[i], corner[i:]).sum(axis=1)
-        near = ((100 + percent) * bound >= percent * (low[i] + low[i:])) & (100 * high[i] >= percent * low[i:]) & (
-            100 * high[i:] >= percent * low[i]) & ((first[i] != last[i]) | (first[i:] != first[i]) | (last[i:] != first[i]))
-        a = order[starts[i]:starts[i] + LEAF]
-        for j in np.flatnonzero(near) + i:
-            b = order[starts[j]:starts[j] + LEAF]
-            bound = np.minimum(counts[a][:, None], counts[b][None]).sum(axis=2)
-            x, y = np.nonzero(((100 + percent) * bound >= percent * (size[a][:, None] + size[b])) & (label[a][:, None] < label[b]))
-            left.append(a[x])
-            right.append(b[y])
-            if i != j:
-                x, y = np.nonzero(((100 + percent) * bound >= percent * (size[a][:, None] + size[b])) & (label[a][:, None] > label[b]))
-                left.append(a[x])
-                right.append(b[y])
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _search(percent: int):
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-        """Whole groups of equal (cell, tile) from sorted batches, with their bounds."""
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            cell, tile = rows["cell"].to_numpy(), rows["tile"].to_numpy()
-            bounds = np.flatnonzero((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1])) + 1
-            if len(bounds):
-                yield rows.slice(0, bounds[-1]), np.concatenate(([0], bounds))
-                rest = rows.slice(bounds[-1])
-            else:
-                rest = rows
-        if rest is not None:
-            yield rest, np.array([0, len(rest)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in groups(batches):
-            key, size, label = (rows[c].to_numpy() for c in ("set_key", "size", "label"))
-            data = rows["counts"].to_pylist()
-            found = set()
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                if b - a > 1:
-                    counts = np.frombuffer(b"".join(data[a:b]), np.int32).reshape(b - a, GROUPS)
-                    x, y = near_points(counts, size[a:b], label[a:b], percent)
-                    found.update(zip(np.minimum(key[a + x], key[a + y]).tolist(), np.maximum(key[a + x], key[a + y]).tolist(), strict=True))
-            yield pa.record_batch([pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())], ["a", "b"])
-    return run
-
-
-def _tree_pairs(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different classes in one cell that the tree's bounds let through.
-
-    A large cell is cut into blocks, and each pair of blocks is a tile of
-    bounded size, so no cell is gathered in one task.
-    """
-    blocks = F.ceil(F.col("held") / BLOCK)
-    own = F.pmod(F.xxhash64("set_key"), blocks)
-    tiled = (rows.select("*", blocks.alias("blocks"), own.alias("own"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("tile", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")))
-    return (tiled.select("cell", "tile", "set_key", "label").join(points.select("set_key", "size", "counts"), "set_key")
-            .repartition("cell", "tile").sortWithinPartitions("cell", "tile")
-            .mapInArrow(_search(percent), "a long, b long").distinct())
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a row_key of its own for each row, so that missing or repeated ids do not matter."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    levels = [(counts[order], size[order], size[order], label[order], label[order])]
+    while len(levels[-1][0]) > 1:
+        corner, low, high, first, last = levels[-1]
+        starts = np.arange(0, len(corner), FAN)
+        levels.append((np.maximum.reduceat(corner, starts), np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts),
+                       np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)))
+    a = b = np.zeros(1, np.int64)
+    for corner, low, high, first, last in levels[-2::-1] if len(levels) > 1 else []:
+        a, b = ((x[:, None, None] * FAN + child).repeat(FAN, axis=3 - axis).reshape(-1) for x, axis, child in (
+            (a, 1, np.arange(FAN)[None, :, None]), (b, 2, np.arange(FAN)[None, None, :])))
+        there = (a <= b) & (b < len(corner))
+        a, b = a[there], b[there]
+        near = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a]) & ((first[a] != last[b]) | (first[b] != last[a]))
+        a, b = a[near], b[near]
+        near = [(100 + percent) * _overlap(corner[a[i:i + _PAIRS]], corner[b[i:i + _PAIRS]]) >= percent * (low[a[i:i + _PAIRS]] + low[b[i:i + _PAIRS]])
+                for i in range(0, len(a), _PAIRS)]
+        near = np.concatenate(near) if near else np.zeros(0, bool)
+        a, b = a[near], b[near]
+    apart = label[order[a]] != label[order[b]]
+    return order[a[apart]], order[b[apart]]
 
 
 def text_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Class of every row under the links "Jaccard similarity >= percent / 100".
+    """Class of every row of ``docs`` (doc_id, text) under the links "Jaccard similarity >= percent / 100".
 
-    ``docs`` comes from ``with_row_key`` and has doc_id and text. Returns one row
-    per input row: row_key, doc_id, n_shingles (size of its set) and label, which
-    all rows of a class share. A null, empty or blank text has no shingles and no label.
+    Returns one row per input row: row_key, doc_id, n_shingles (size of its set)
+    and label, which all rows of a class share. A null, empty or blank text has no
+    shingles and no label.
     """
     spark = docs.sparkSession
-    texts = docs.select("row_key", F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = stored(texts.mapInArrow(_profile(width), "row_key long, doc_id long, n_shingles long, set_key long, counts binary, frequent long"), "profile")
+    texts = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    profile = stored(texts.mapInArrow(_profile(width), "row_key long, doc_id long, size long, set_key long, point binary, frequent long"), "profile")
     rows = profile.where("frequent is null")
     # Few by construction: texts hold FREQUENT_ONE_IN times their mean size of such shingles at most.
-    frequent = (profile.where("frequent is not null").groupBy("frequent").agg(F.sum("n_shingles").alias("held"))
+    frequent = (profile.where("frequent is not null").groupBy("frequent").agg(F.sum("size").alias("held"))
                 .where(F.col("held") * FREQUENT_ONE_IN >= rows.count()).select("frequent").toPandas()["frequent"])
     late = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
-
-    cells = texts.mapInArrow(_cells(width, percent, late), "cell long, set_key long")
-    shared = cells.groupBy("cell").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("_hi")).where("pivot < _hi")
-    members = stored(cells.join(shared.select("cell", "pivot"), "cell").distinct(), "members")
-
-    points = stored(rows.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
-                    .join(members.select("set_key").distinct(), "set_key"), "points")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, points, texts, width, percent)
-
-    links = stored(verified(members.groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b")).where("a <> b")), "links")
-    open_rows = _labelled(members, links)
-    # A second pivot per cell, in another order, settles most texts that differ too much from the first.
-    order = F.xxhash64("set_key", F.lit(1))
-    pivots = open_rows.groupBy("cell").agg(F.min_by(F.struct("set_key", "label"), order).alias("pivot"))
-    pairs = (open_rows.join(pivots, "cell").where("label <> pivot.label").groupBy(F.col("set_key").alias("a"))
-             .agg(F.min_by("pivot.set_key", F.xxhash64("pivot.set_key", F.lit(1))).alias("b")))
-    links = stored(links.union(verified(pairs)), "links")
-    links = links.union(verified(_tree_pairs(_labelled(members, links), points, percent)))
-
-    return rows.join(components(links).withColumnRenamed("id", "set_key"), "set_key", "left").select(
-        "row_key", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_key")).alias("label"))
+    classes = linked_classes(texts.mapInArrow(_cells(width, percent, late), "cell long, set_key long"), rows.select("set_key", "row_key", "size", "point"),
+                             texts.select("row_key", "text"), width, percent, pair_test(percent),
+                             lambda points, size, label: near_points(points, size, label, percent), np.dtype(np.uint8))
+    labelled = stored(rows.join(classes.withColumnRenamed("id", "set_key"), "set_key", "left").select(
+        "row_key", "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("label", "set_key")).alias("label")), "labelled")
+    discard(profile)
+    return labelled
 
 
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -274,17 +152,25 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     through links). A text without words is linked with nothing. Rows without
     doc_id take part like others but never name a class.
     """
-    classes = text_classes(with_row_key(docs.select("doc_id", "text")), width, percent)
+    classes = text_classes(docs, width, percent)
     smallest = classes.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return classes.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row of every class: that with the smallest doc_id, or any one if no row has an id. Texts without words all stay."""
-    rows = with_row_key(docs)
-    classes = text_classes(rows)
+    """One row of every class: that with the smallest doc_id, or any one if no row has an id. Texts without words all stay.
+
+    Columns of ``docs`` keep their names and values, whatever they are called.
+    """
+    classes = text_classes(docs)
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    kept = (classes.where("label is not null").groupBy("label").agg(F.min(first)["row_key"].alias("row_key")).select("row_key")
-            .union(classes.where("label is null").select("row_key")))
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    named = classes.where("label is not null").groupBy("label").agg(F.min(first)["row_key"].alias("row_key"))
+    copies = classes.groupBy("row_key").agg(F.count("*").alias("copies"))
+    kept = stored(named.join(copies, "row_key").select("row_key", (F.col("copies") > 1).alias("repeated"))
+                  .union(classes.where("label is null").select("row_key", F.lit(False)).distinct()), "kept")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(row_key().alias("row_key"), row.alias("row"))
+    once = keyed.join(kept.where("not repeated"), "row_key", "left_semi").select("row.*")
+    repeated = keyed.join(kept.where("repeated"), "row_key", "left_semi").groupBy("row_key").agg(F.first("row").alias("row")).select("row.*")
+    return once.union(repeated)
