@@ -128,6 +128,7 @@ def test_bpe_equals_tiktoken_and_round_trips(docs, ranks):
         assert coder.encode(text) == other.encode_ordinary(text)
         assert coder.decode(coder.encode(text)) == text.encode()
     assert all((r.text or "").encode() == r.decoded for r in decode_ids(encode_texts(docs, ranks), ranks).collect())
+    assert all((r.text or "").encode() == r.decoded for r in encode_texts(docs, ranks, decoded=True).collect())
 
 
 def test_language_gradients_and_held_out_accuracy(spark):

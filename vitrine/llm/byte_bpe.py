@@ -28,8 +28,9 @@ from vitrine.llm.words import slices
 
 #: The usual pattern, with the alternatives that most text takes first.
 SPLIT_PATTERN = r""" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
-#: Pieces whose ids are remembered in one Python worker; longer pieces are not kept.
-KEPT_PIECES, KEPT_LENGTH = 500_000, 32
+#: Pieces whose ids one Python worker remembers, their greatest length, and pairs of tokens whose compatibility it
+#: remembers. Full memories start anew, so a worker stays below about 100 MB whatever it reads.
+KEPT_PIECES, KEPT_LENGTH, KEPT_PAIRS = 100_000, 32, 400_000
 
 
 class ByteBPE:
@@ -49,7 +50,7 @@ class ByteBPE:
         matches.make_automaton()
         self._longest = matches.iter_long
         self._shorter: dict[int, int | None] = {}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
 
     def _merge(self, data: bytes) -> list[bytes]:
@@ -63,9 +64,12 @@ class ByteBPE:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _follows(self, left: int, right: int) -> bool:
-        pair = [self.token[left], self.token[right]]
-        known = self._compatible[left, right] = self._merge(b"".join(pair)) == pair
+    def _follows(self, pair: int) -> bool:
+        """Whether merging leaves the two tokens of ``pair`` (left << 32 | right) as they are."""
+        tokens = [self.token[pair >> 32], self.token[pair & 0xFFFFFFFF]]
+        if len(self._compatible) >= KEPT_PAIRS:
+            self._compatible.clear()
+        known = self._compatible[pair] = self._merge(b"".join(tokens)) == tokens
         return known
 
     def _next_shorter(self, token: int) -> int | None:
@@ -81,7 +85,7 @@ class ByteBPE:
         text, known = piece.decode("latin-1"), self._compatible
         ids: list[int] = []
         for _, token in self._longest(text):
-            if ids and not (known[pair] if (pair := (ids[-1], token)) in known else self._follows(*pair)):
+            if ids and not (known[pair] if (pair := ids[-1] << 32 | token) in known else self._follows(pair)):
                 return self._step_back(text, ids, token)
             ids.append(token)
         return tuple(ids)
@@ -93,7 +97,7 @@ class ByteBPE:
         closed = set()  # positions that no token boundary can be at
         while at < size:
             while token is not None and (at + length[token] in closed or ids and not (
-                    known[pair] if (pair := (ids[-1], token)) in known else self._follows(*pair))):
+                    known[pair] if (pair := ids[-1] << 32 | token) in known else self._follows(pair))):
                 token = self._next_shorter(token)
             if token is not None:
                 ids.append(token)
@@ -134,12 +138,13 @@ def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
     return pa.record_batch([*part.columns, values], [*part.schema.names, name])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """``docs`` with a column token_ids (array<int>) for its column text.
 
-    Null and empty texts have no tokens. An existing column token_ids is
-    replaced. The rank file is read once here and sent to the executors, which
-    need no access to its path.
+    With ``decoded``, a column decoded (binary) follows: the bytes that the ids
+    stand for, made in the same pass. Null and empty texts have no tokens.
+    Existing columns of these names are replaced. The rank file is read once here
+    and sent to the executors, which need no access to its path.
     """
     with open(ranks_path, "rb") as file:
         table = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -150,10 +155,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
             for part in slices(batch):
                 ids = [np.array(coder.encode(text or ""), np.int32) for text in part.column("text").to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield _with_column(part, "token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+                part = _with_column(part, "token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+                yield _with_column(part, "decoded", pa.array([coder.decode(i.tolist()) for i in ids], pa.binary())) if decoded else part
 
-    docs = docs.drop("token_ids")
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
+    added = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())][:1 + decoded]
+    docs = docs.drop(*[field.name for field in added])
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

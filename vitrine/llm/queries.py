@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.byte_bpe import decode_ids, encode_texts
+from vitrine.llm.byte_bpe import encode_texts
 from vitrine.llm.centroids import centroid_digests, cluster_vectors
 from vitrine.llm.fill_middle import fill_middle, restored
 from vitrine.llm.hyper_minhash import near_duplicates
@@ -51,8 +51,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of each document, with digests of its token ids and of the bytes they decode to."""
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks_path()).drop("text")
-    return decode_ids(encoded, ranks_path()).select(
+    return encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks_path(), decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
