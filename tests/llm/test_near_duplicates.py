@@ -96,6 +96,7 @@ def test_tile_search_equals_pair_test():
     sets += [np.unique(np.concatenate((s[:240], pool[:3]))) for s in sets[:30]]
     points, size, label = registers(sets), np.array([len(s) for s in sets]), rng.integers(0, 40, len(sets))
     a, b = np.array([p for p in combinations(range(len(sets)), 2) if label[p[0]] != label[p[1]]]).T
-    near = pair_test(85)(points[a], points[b], size[a], size[b])
-    x, y = tile_search(85)(points, size, label)
+    sketches = [p.tobytes() for p in points]
+    near = pair_test(85)([sketches[i] for i in a], [sketches[i] for i in b], size[a], size[b])
+    x, y = tile_search(85)(sketches, size, label)
     assert near.any() and {tuple(sorted(p)) for p in zip(x.tolist(), y.tolist(), strict=True)} == set(zip(a[near].tolist(), b[near].tolist(), strict=True))

@@ -65,6 +65,10 @@ def bands(points: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _matrix(points: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(points), np.uint16).reshape(len(points), BUCKETS)
+
+
 def _zeros(points: np.ndarray) -> np.ndarray:
     """How the leading-zero counts of each row are spread, as shares."""
     at = np.arange(len(points))[:, None] * 64 + (points >> MANTISSA)
@@ -82,7 +86,8 @@ def _limit(percent: int) -> float:
 
 def pair_test(percent: int):
     """Test for rows of pairs, by size and estimate."""
-    def test(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    def test(left: list[bytes], right: list[bytes], size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        a, b = _matrix(left), _matrix(right)
         chance = (_zeros(a) * _zeros(b)).sum(axis=1) / (1 << MANTISSA)
         return (100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)) & (jaccard((a == b).mean(axis=1), chance) >= _limit(percent))
     return test
@@ -90,7 +95,8 @@ def pair_test(percent: int):
 
 def tile_search(percent: int, rows: int = 32):
     """Test for all pairs of a tile with different labels, ``rows`` sets against all others at a time."""
-    def search(points: np.ndarray, size: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(sketches: list[bytes], size: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = _matrix(sketches)
         order, zeros, found = np.argsort(label, kind="stable"), _zeros(points), []
         points, size, label, zeros = points[order], size[order], label[order], zeros[order]
         for at in range(0, len(points), rows):
@@ -134,7 +140,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataF
     rows = stored(texts.mapInArrow(_sketches(width), "row_key long, doc_id long, size long, set_key long, point binary, cells array<long>"), "sketches")
     sets = stored(rows.where("size > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in ("size", "point", "cells")]), "sets")
     classes = linked_classes(sets.select(F.explode("cells").alias("cell"), "set_key"), sets.select("set_key", "row_key", "size", "point"),
-                             texts.select("row_key", "text"), width, percent, pair_test(percent), tile_search(percent), np.dtype(np.uint16))
+                             texts.select("row_key", "text"), width, percent, pair_test(percent), tile_search(percent))
     labelled = stored(rows.select("doc_id", "size", "set_key").join(classes.withColumnRenamed("id", "set_key"), "set_key", "left")
                       .select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("label", "set_key")).alias("label")), "labelled")
     discard(rows, sets)

@@ -5,8 +5,10 @@ give each set a point: a short binary sketch from which a pair can be ruled out.
 
 Groups of copies are settled first: every set is compared with one pivot of its
 cell. Only cells that still hold more than one class are then searched in full,
-in tiles of bounded size. Of cells with the same members one is searched. Pairs
-that pass the test on points are confirmed on the whole sets.
+in tiles of bounded size. Of cells with the same members one is searched. A tile
+first finds the sets with any near point of another class. Their whole shingle
+sets then meet in the same tile, which gives the links that join classes there,
+never more than it has sets.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from vitrine.llm.components import components
 from vitrine.llm.tables import discard, join_small, stored
 from vitrine.llm.words import mix, shingle_sets, slices, split_words
 
-#: Sets of one class in a tile.
-BLOCK = 2048
+#: Shingles of the sets that one side of a tile has, about 4 MB; a small set counts as LEAST.
+BLOCK, LEAST = 1 << 19, 256
+#: Pairs that are tested at once.
+_PAIRS = 2048
 
 #: (points a, points b, sizes a, sizes b) -> whether each pair may be similar enough.
-PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+PairTest = Callable[[list[bytes], list[bytes], np.ndarray, np.ndarray], np.ndarray]
 #: (points, sizes, labels) -> places of the pairs of different labels that may be similar enough.
-TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+TileSearch = Callable[[list[bytes], np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def row_key() -> Column:
@@ -50,17 +54,12 @@ def text_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
             yield part, shingle_sets(split_words(part.column("text")), width)
 
 
-def _matrix(column: pa.Array, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
-
-
-def _near(test: PairTest, kind: np.dtype):
+def _near(test: PairTest):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                near = test(_matrix(part.column("point_a"), kind), _matrix(part.column("point_b"), kind),
-                            part.column("size_a").to_numpy(), part.column("size_b").to_numpy())
+            for at in range(0, len(batch), _PAIRS):
+                part = batch.slice(at, _PAIRS)
+                near = test(part.column("point_a").to_pylist(), part.column("point_b").to_pylist(), part.column("size_a").to_numpy(), part.column("size_b").to_numpy())
                 yield part.select(["a", "b"]).filter(pa.array(near))
     return run
 
@@ -73,83 +72,125 @@ def _shingles(width: int):
     return run
 
 
-def _search(search: TileSearch, kind: np.dtype):
-    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Whole tiles from batches sorted by (cell, tile)."""
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            cell, tile = rows["cell"].to_numpy(), rows["tile"].to_numpy()
-            ends = (np.flatnonzero((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1])) + 1).tolist()
-            for a, b in zip([0, *ends], ends, strict=False):
-                yield rows.slice(a, b - a)
-            rest = rows.slice(ends[-1] if ends else 0)
-        if rest is not None:
-            yield rest
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole tiles from batches sorted by (cell, tile)."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+        cell, tile = rows["cell"].to_numpy(), rows["tile"].to_numpy()
+        ends = (np.flatnonzero((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1])) + 1).tolist()
+        for a, b in zip([0, *ends], ends, strict=False):
+            yield rows.slice(a, b - a)
+        rest = rows.slice(ends[-1] if ends else 0)
+    if rest is not None:
+        yield rest
+
+
+def _pairs(rows: pa.Table, search: TileSearch) -> tuple[np.ndarray, np.ndarray]:
+    return search(rows["point"].to_pylist(), rows["size"].to_numpy(), rows["label"].to_numpy())
 
+
+def _with_near(search: TileSearch):
+    """The rows of a tile that have a near point of another class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in tiles(batches):
+        for rows in _tiles(batches):
             if len(rows) > 1:
-                key, size, label = (rows[c].to_numpy() for c in ("set_key", "size", "label"))
-                x, y = search(_matrix(rows["point"].combine_chunks(), kind), size, label)
-                yield pa.record_batch([pa.array(np.minimum(key[x], key[y])), pa.array(np.maximum(key[x], key[y]))], ["a", "b"])
+                yield from rows.take(np.unique(np.concatenate(_pairs(rows, search)))).combine_chunks().to_batches()
     return run
 
 
-def confirmed(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int, test: PairTest, kind: np.dtype) -> DataFrame:
-    """The (a, b) pairs whose sets really are similar enough, stored; only sets of near points are made."""
-    def side(df: DataFrame, s: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
+def _joining(search: TileSearch, percent: int):
+    """Links that join the classes of a tile, checked on whole sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tiles(batches):
+            sets = [s.values.to_numpy() for s in rows["shingles"]]
+            key, of, links = rows["set_key"].to_numpy(), {x: x for x in rows["label"].to_pylist()}, []
+            label = rows["label"].to_pylist()
+
+            def class_of(x: int, of=of) -> int:
+                while of[x] != x:
+                    of[x] = x = of[of[x]]
+                return x
+
+            for x, y in zip(*(p.tolist() for p in _pairs(rows, search)), strict=True):
+                a, b = class_of(label[x]), class_of(label[y])
+                if a != b:
+                    shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if (100 + percent) * shared >= percent * (len(sets[x]) + len(sets[y])):
+                        of[a] = b
+                        links.append((key[x], key[y]))
+            yield pa.record_batch([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+    return run
 
-    at = points.select("set_key", "size", "point")
-    near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").mapInArrow(_near(test, kind), "a long, b long").distinct(), "near")
-    keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+
+def whole_sets(keys: DataFrame, points: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(set_key, shingles) of the given keys, stored; only texts that hold one of these sets are split into words."""
     wanted = stored(points.select("set_key", "row_key").join(keys, "set_key"), "wanted")
     sets = stored(join_small(texts, wanted, "row_key").select("text", "set_key")
                   .mapInArrow(_shingles(width), "found long, set_key long, shingles array<long>")
                   .where("found = set_key").groupBy("set_key").agg(F.first("shingles").alias("shingles")), "sets")
+    discard(wanted)
+    return sets
+
+
+def confirmed(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int, test: PairTest) -> DataFrame:
+    """The (a, b) pairs, few for each set, whose sets really are similar enough, stored."""
+    def side(df: DataFrame, s: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
+
+    at = points.select("set_key", "size", "point")
+    near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").mapInArrow(_near(test), "a long, b long"), "near")
+    sets = whole_sets(near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), points, texts, width)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     links = stored(near.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
                    .where((100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))).select("a", "b"), "links")
-    discard(near, wanted, sets)
+    discard(near, sets)
     return links
 
 
-def open_cells(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of cells that hold more than one class: each with its label and its cell's commonest label (major).
+def open_cells(members: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of cells that hold more than one class, with their size and label.
 
-    Also n_major (how many members have that label) and n_minor (how many have another).
+    Also major, the label with most shingles in the cell, and the numbers of blocks
+    that its sets (majors) and the others (minors) are dealt into.
     """
     found = components(links)
     rows = (members.select("cell", "set_key").join(found.withColumnRenamed("id", "set_key"), "set_key", "left")
-            .withColumn("label", F.coalesce("label", "set_key")))
-    by_label = rows.groupBy("cell", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("mark"))
-    cells = by_label.groupBy("cell").agg(F.max(F.struct("n", "label")).alias("major"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark")).where("major.n < n")
+            .join(points.select("set_key", "size"), "set_key").withColumn("label", F.coalesce("label", "set_key")))
+    by_label = rows.groupBy("cell", "label").agg(F.sum(F.greatest("size", F.lit(LEAST))).alias("held"), F.bit_xor(F.xxhash64("set_key")).alias("mark"))
+    cells = by_label.groupBy("cell").agg(F.max(F.struct("held", "label")).alias("major"), F.sum("held").alias("held"), F.bit_xor("mark").alias("mark")).where("major.held < held")
     # Equal marks mean equal members.
-    once = cells.groupBy("mark", "n").agg(F.min(F.struct("cell", "major")).alias("c")).select(
-        "c.cell", F.col("c.major.label").alias("major"), F.col("c.major.n").alias("n_major"), (F.col("n") - F.col("c.major.n")).alias("n_minor"))
+    once = cells.groupBy("mark", "held").agg(F.min(F.struct("cell", "major")).alias("c")).select(
+        "c.cell", F.col("c.major.label").alias("major"), F.ceil(F.col("c.major.held") / BLOCK).alias("majors"), F.ceil((F.col("held") - F.col("c.major.held")) / BLOCK).alias("minors"))
     return stored(rows.join(once, "cell"), "open-cells")
 
 
-def tile_pairs(rows: DataFrame, points: DataFrame, search: TileSearch, kind: np.dtype) -> DataFrame:
-    """Pairs of different classes in one open cell that ``search`` lets through.
+def joining_links(rows: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int, search: TileSearch) -> DataFrame:
+    """Links between the classes of open cells, enough to join all that belong together.
 
-    The sets of the commonest class lie in one tile each; the others meet them
+    The sets of a cell's major class lie in one tile each; the others meet them
     there, and each other in tiles of their own if they are many.
     """
-    block = F.lit(BLOCK)
-    majors, minors = F.ceil(F.col("n_major") / block), F.ceil(F.col("n_minor") / block)
-    own = F.pmod(F.xxhash64("set_key"), F.when(F.col("label") == F.col("major"), majors).otherwise(minors))
-    among = F.when(minors > 1, F.transform(F.sequence(F.lit(0).cast("long"), minors - 1), lambda i: majors + F.least(own, i) * minors + F.greatest(own, i)))
-    tiles = F.when(F.col("label") == F.col("major"), F.array(own)).otherwise(
-        F.concat(F.sequence(F.lit(0).cast("long"), majors - 1), F.coalesce(among, F.array().cast("array<long>"))))
-    return (rows.select("cell", "set_key", "label", F.explode(tiles).alias("tile")).join(points.select("set_key", "size", "point"), "set_key")
-            .repartition("cell", "tile").sortWithinPartitions("cell", "tile")
-            .mapInArrow(_search(search, kind), "a long, b long").distinct())
-
-
-def linked_classes(cells: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int,
-                   test: PairTest, search: TileSearch, kind: np.dtype) -> DataFrame:
+    major, zero = F.col("label") == F.col("major"), F.lit(0).cast("long")
+    own = F.pmod(F.xxhash64("set_key"), F.when(major, F.col("majors")).otherwise(F.col("minors")))
+    among = F.when(F.col("minors") > 1, F.transform(F.sequence(zero, F.col("minors") - 1), lambda i: F.col("majors") + F.least(own, i) * F.col("minors") + F.greatest(own, i)))
+    tiles = F.when(major, F.array(own)).otherwise(F.concat(F.sequence(zero, F.col("majors") - 1), F.coalesce(among, F.array().cast("array<long>"))))
+    tiled = rows.select("cell", "set_key", "label", "size", F.explode(tiles).alias("tile")).join(points.select("set_key", "point"), "set_key")
+    columns = "set_key long, cell long, label long, size long, tile long, point binary"
+
+    def together(df: DataFrame) -> DataFrame:
+        return df.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
+
+    near = stored(together(tiled).mapInArrow(_with_near(search), columns), "near")
+    marks = near.groupBy("cell", "tile").agg(F.bit_xor(F.xxhash64("set_key")).alias("mark"), F.count("*").alias("n"))
+    once = marks.groupBy("mark", "n").agg(F.min(F.struct("cell", "tile")).alias("c")).select("c.*")
+    sets = whole_sets(near.select("set_key").distinct(), points, texts, width)
+    links = stored(together(near.join(once, ["cell", "tile"]).join(sets, "set_key")).mapInArrow(_joining(search, percent), "a long, b long"), "links")
+    discard(near, sets)
+    return links
+
+
+def linked_classes(cells: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, test: PairTest, search: TileSearch) -> DataFrame:
     """(id, label) of every set that is linked with another one: the smallest key of its class.
 
     ``cells`` has (cell, set_key), ``sets`` (set_key, row_key, size, point) of every
@@ -159,19 +200,16 @@ def linked_classes(cells: DataFrame, sets: DataFrame, texts: DataFrame, width: i
     members = stored(cells.join(shared.select("cell", "pivot"), "cell").distinct(), "members")
     points = stored(sets.join(members.select("set_key").distinct(), "set_key").groupBy("set_key")
                     .agg(F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("point").alias("point")), "points")
-
-    def links_of(pairs: DataFrame) -> DataFrame:
-        return confirmed(pairs, points, texts, width, percent, test, kind)
-
-    links = links_of(members.where("set_key <> pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b")))
-    rows = open_cells(members, links)
+    pairs = members.where("set_key <> pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
+    links = confirmed(pairs, points, texts, width, percent, test)
+    rows = open_cells(members, points, links)
     discard(members)
-    # A second pivot, of the commonest class, settles most of what the first one missed.
+    # A second pivot, of the major class, settles most of what the first one missed.
     pivots = rows.where("label = major").groupBy("cell").agg(F.min_by("set_key", F.xxhash64("set_key")).alias("pivot"))
     pairs = rows.where("label <> major").join(pivots, "cell").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
-    links = links.union(links_of(pairs))
-    last = open_cells(rows, links)
-    links = links.union(links_of(tile_pairs(last, points, search, kind)))
+    links = links.union(confirmed(pairs, points, texts, width, percent, test))
+    last = open_cells(rows, points, links)
+    links = links.union(joining_links(last, points, texts, width, percent, search))
     found = components(links)
     discard(rows, last, points)
     return found

@@ -30,8 +30,6 @@ from vitrine.llm.tables import discard, stored
 GROUPS = 256
 #: Children of a node of the tree.
 FAN = 16
-#: The largest count that a point holds; it stands for any larger one, too.
-FULL = 255
 #: A shingle comes late in the order if it is in one of this many texts or more.
 FREQUENT_ONE_IN = 500
 _LAST = np.uint64(1 << 63)
@@ -40,8 +38,22 @@ _PAIRS = 1 << 13
 
 
 def _point(shingles: np.ndarray) -> bytes:
-    """How many shingles of a set fall into each group."""
-    return np.minimum(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), FULL).astype(np.uint8).tobytes()
+    """How many shingles of a set fall into each group, one byte a count.
+
+    Large sets have two, four or more times as many groups, so that their counts
+    stay small enough to tell them apart.
+    """
+    groups = GROUPS
+    while 2 * groups < len(shingles):
+        groups *= 2
+    while (counts := np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)).max() > 255:
+        groups *= 2
+    return counts.astype(np.uint8).tobytes()
+
+
+def _folded(point: bytes, groups: int = GROUPS) -> np.ndarray:
+    """The counts of a point in fewer groups."""
+    return np.frombuffer(point, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.int32)
 
 
 def _profile(width: int):
@@ -78,18 +90,33 @@ def _cells(width: int, percent: int, frequent):
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Upper bound of the shingles that two rows of counts can share; without limit where both hold a full count."""
-    least = np.minimum(a, b)
-    return least.sum(axis=-1, dtype=np.int64) + (least.max(axis=-1, initial=0) >= FULL) * (1 << 40)
+    """Upper bound of the shingles that two rows of counts can share."""
+    return np.minimum(a, b).sum(axis=-1, dtype=np.int64)
 
 
 def pair_test(percent: int):
-    """Test for rows of pairs, by their points."""
-    def test(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        return (100 + percent) * _overlap(a, b) >= percent * (size_a + size_b)
+    """Test for rows of pairs, by their points in as many groups as both have."""
+    def test(a: list[bytes], b: list[bytes], size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        groups = [min(len(x), len(y)) for x, y in zip(a, b, strict=True)]
+        shared = np.array([_overlap(_folded(x, n), _folded(y, n)) for x, y, n in zip(a, b, groups, strict=True)], np.int64)
+        return (100 + percent) * shared >= percent * (size_a + size_b)
     return test
 
 
+def tile_search(percent: int):
+    """Search for the near pairs of a tile: through the tree, then by points in as many groups as both have."""
+    test = pair_test(percent)
+
+    def search(points: list[bytes], size: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x, y = near_points(np.stack([_folded(p) for p in points]), size, label, percent)
+        fine = np.array([len(p) > GROUPS for p in points])
+        near = ~(fine[x] & fine[y])
+        again = np.flatnonzero(~near)
+        near[again] = test([points[i] for i in x[again]], [points[i] for i in y[again]], size[x[again]], size[y[again]])
+        return x[near], y[near]
+    return search
+
+
 def near_points(counts: np.ndarray, size: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs of different labels that neither box nor point bounds rule out.
 
@@ -136,8 +163,7 @@ def text_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
                 .where(F.col("held") * FREQUENT_ONE_IN >= rows.count()).select("frequent").toPandas()["frequent"])
     late = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
     classes = linked_classes(texts.mapInArrow(_cells(width, percent, late), "cell long, set_key long"), rows.select("set_key", "row_key", "size", "point"),
-                             texts.select("row_key", "text"), width, percent, pair_test(percent),
-                             lambda points, size, label: near_points(points, size, label, percent), np.dtype(np.uint8))
+                             texts.select("row_key", "text"), width, percent, pair_test(percent), tile_search(percent))
     labelled = stored(rows.join(classes.withColumnRenamed("id", "set_key"), "set_key", "left").select(
         "row_key", "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("label", "set_key")).alias("label")), "labelled")
     discard(profile)
