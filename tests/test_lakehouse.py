@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from vitrine.plans import cleanse, loading, reports
 from vitrine.schema import ENTITIES
 from vitrine.session import scratch_path
 from vitrine.sources import landing
-from vitrine.sources.store import Lakehouse, LockedError
+from vitrine.sources.lock import FolderLock, LockedError
+from vitrine.sources.store import Lakehouse
 
 SQL_CASES = [("select_landing_files", ["nome_arquivo"]), ("refresh_silver", ["tabela"]),
              ("refresh_after_failure", ["tabela"]), ("publish_views", ["view_name"])]
@@ -86,32 +88,70 @@ def test_incomplete_snapshot_is_not_read(spark, sf001):
     assert store.snapshot("t").count() == 3
 
 
-def test_layers_are_registered_and_follow_refreshes(spark, sf001):
-    from vitrine.sources.catalog import read_table, register_layers
+def test_published_layers_follow_loads_and_refreshes_in_other_sessions(spark, sf001):
+    from vitrine.sources.catalog import publish_layers, read_table
 
     lake = Lake(spark, sf001)
-    store = Lakehouse(spark, scratch_path(spark, "catalog"))
-    loading.ingest(spark, store, lake.landed, latest_notice(lake.landed), batch="c1")
-    loading.refresh(spark, store, dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc))
-    names = register_layers(spark, store)
-    assert {"bronze.transacoes", "silver.transacoes", "silver.clientes"} <= set(names)
-    assert read_table(spark, "bronze", "transacoes").count() == store.loaded(ENTITIES[2]).count()
-    first = read_table(spark, "silver", "transacoes").first()["atualizado_em"]
-    loading.refresh(spark, store, dt.datetime(2025, 1, 11, tzinfo=dt.timezone.utc))
-    second = read_table(spark, "silver", "transacoes").first()["atualizado_em"]
-    assert first != second and second.day == 11
-
-
-def test_refresh_takes_over_the_lock_of_a_dead_process(spark):
-    store = Lakehouse(spark, scratch_path(spark, "dead-lock"))
-    fs, path = store._path(f"{store.base}/silver/_refresh.lock")
-    fs.create(path).close()
-    with pytest.raises(LockedError), store.refresh_lock():
-        pass
-    fs.setTimes(path, 1, -1)
-    with store.refresh_lock(), pytest.raises(LockedError), store.refresh_lock():
-        pass
-    assert not fs.exists(path)
+    store = Lakehouse(spark, scratch_path(spark, "catalog"), history_root=sf001)
+    t = latest_notice(lake.landed)
+    loading.ingest(spark, store, lake.landed.where("id_evento % 2 = 0"), t, batch="c1")
+    loading.refresh(spark, store, dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc), publish=False)
+    assert len(publish_layers(spark, store, prefix="t_")) == 12
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    first = {e: read_table(reader, "t_bronze", e.section).count() for e in ENTITIES}
+    plan = read_table(reader, "t_silver", "clientes")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(v" in plan
+    loading.ingest(spark, store, lake.landed, t, batch="c2", skip_known=True)
+    loading.refresh(spark, store, dt.datetime(2025, 1, 11, tzinfo=dt.timezone.utc), publish=False)
+    for e in ENTITIES:
+        assert first[e] < read_table(reader, "t_bronze", e.section).count() == store.raw(e).count()
+    assert {r[0].day for r in read_table(reader, "t_silver", "transacoes").select("atualizado_em").distinct().collect()} == {11}
+    c, p, tx = (store.snapshot(name) for name, _, _ in loading.CLEANSED)
+    want = {"customer_summary": reports.customer_summary(c, tx), "product_performance": reports.product_performance(p, tx),
+            "category_sales": reports.category_sales(p, tx), "daily_sales": reports.daily_sales(tx),
+            "customer_lifetime_value": reports.customer_lifetime_value(c, tx), "inventory_status": reports.inventory_status(p, tx)}
+    assert_same(read_table(reader, "t_analytics", "vendas_diarias"), reports.daily_sales(tx).toPandas(), key=["data_venda"])
+    reader.conf.set("spark.sql.session.timeZone", "UTC")  # pandas shows instants in the session's zone
+    for name, df in want.items():
+        assert_same(read_table(reader, "t_analytics", reports.VIEW_NAMES[name]), df.toPandas(), key=df.columns[:2])
+
+
+def test_warehouse_counts(spark, sf001):
+    rows = {(r.camada, r.nome): r.linhas for r in lakehouse.publish_warehouse(spark, sf001).collect()}
+    assert len(rows) == 12 and min(rows.values()) > 0
+    assert rows["analytics", "resumo_clientes"] == rows["silver", "clientes"] < rows["bronze", "clientes"]
+
+
+def test_a_lock_of_a_dead_process_goes_to_one_of_two(spark):
+    folder, stale = f"{scratch_path(spark, 'dead-lock')}/silver/_lock", dt.timedelta(seconds=1)
+    dead, a, b = (FolderLock(spark, folder, stale) for _ in range(3))
+    dead._add(1, dead.owner)
+    with pytest.raises(LockedError):
+        a.take(a.newest())
+    time.sleep(1.5)
+    seen = a.newest(), b.newest()  # both find the old lock
+    a.take(seen[0])
+    with pytest.raises(LockedError):
+        b.take(seen[1])
+    with pytest.raises(LockedError):
+        dead.check()
+    time.sleep(1.5)
+    a.check()  # renewed meanwhile
+    a.release()
+    b.take(b.newest())
+    b.release()
+
+
+def test_a_refresh_that_lost_its_lock_commits_nothing(spark):
+    store = Lakehouse(spark, scratch_path(spark, "lost-lock"))
+    store.write_snapshot("t", spark.range(3))
+    with store.refresh_lock() as lock:
+        path = store.write_snapshot("t", spark.range(5), commit=False)
+        FolderLock(spark, lock.folder, dt.timedelta(minutes=3))._add(lock.number + 1, "another process")
+        with pytest.raises(LockedError):
+            store.commit({"t": path}, lock)
+    assert store.snapshot("t").count() == 3
 
 
 def test_merged_sales_equal_a_rebuild(spark, sf001):

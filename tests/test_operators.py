@@ -79,7 +79,7 @@ def test_round_half_away_from_zero(spark):
 def test_join_unique_spreads_a_hot_key_and_keeps_every_row(spark, how):
     fact = spark.range(2000).select("id", F.when(F.col("id") < 1500, "hot").when(F.col("id") < 1990, F.concat(F.lit("k"), F.col("id") % 50)).alias("key"))
     dim = spark.createDataFrame([("hot", 1), ("k1", 2), (None, 3), ("unused", 4)], "key string, v int").dropDuplicates(["key"])
-    joined = join_unique(fact, dim.hint("merge"), "key", how)
+    joined = join_unique(fact, dim.hint("merge"), "key", "id", how)
     assert joined.columns == ["key", "id", "v"]
     assert sorted(map(str, joined.collect())) == sorted(map(str, fact.join(dim, "key", how).collect()))
     assert "_part" in joined._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1]

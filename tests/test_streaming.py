@@ -1,4 +1,4 @@
-"""The sales stream over small raw files built here, delivered newest load first."""
+"""Tables and reports kept current by a stream, over small raw files made up here."""
 
 from __future__ import annotations
 
@@ -7,101 +7,79 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same
 from vitrine.plans import cleanse, reports
-from vitrine.schema import TRANSACTIONS
+from vitrine.schema import PRODUCTS, TRANSACTIONS
 from vitrine.session import scratch_path
-from vitrine.sources.store import Lakehouse
 from vitrine.streaming import sales
 
 UTC = dt.timezone.utc
 NOW = dt.datetime(2024, 6, 1, tzinfo=UTC)
+DAY = dt.date(2024, 5, 20)
 
 
-def _rows(load: int, when: dt.datetime, items):
-    out = []
-    for pos, (key, qty, status, day) in enumerate(items):
-        out.append((key, "C1", "P1", qty, 10.0, qty * 10.0, dt.datetime(2024, 5, day, 12, tzinfo=UTC), status, "pix",
-                    when, load, f"load{load}.json", when, pos))
-    return out
-
-
-def test_stream_result_ignores_arrival_order(spark, tmp_path):
-    loads = [
-        _rows(1, dt.datetime(2024, 5, 10, tzinfo=UTC), [("T1", 1, "pending", 1), ("T2", 2, "completed", 1),
-                                                        ("T3", 1, "completed", 2)]),
-        _rows(2, dt.datetime(2024, 5, 11, tzinfo=UTC), [("T1", 1, "completed", 1), ("T2", 0, "completed", 1),
-                                                        ("T4", 3, " completed ", 3)]),
-        _rows(3, dt.datetime(2024, 5, 12, tzinfo=UTC), [("T3", 2, "cancelled", 2), ("T3", 2, "cancelled", 2)]),
-    ]
-    folder = str(tmp_path / "raw")
-    os.makedirs(folder)
+def _sales(load: int, items) -> list[tuple]:
+    when = dt.datetime(2024, 5, 9 + load, tzinfo=UTC)
+    return [(key, "C1", product, qty, 10.0, qty * 10.0, dt.datetime(2024, 5, day, 12, tzinfo=UTC), status, "pix", when, load, f"load{load}.json", when, pos)
+            for pos, (key, product, qty, status, day) in enumerate(items)]
+
+
+def _products(load: int, items) -> list[tuple]:
+    when = dt.datetime(2024, 5, 9 + load, tzinfo=UTC)
+    return [(key, name, "Casa", None, price, None, stock, "F1", when, when, load, f"load{load}.json", when, pos) for pos, (key, name, price, stock) in enumerate(items)]
+
+
+SALES = [
+    _sales(1, [("T1", "P1", 1, "pending", 1), ("T2", "P1", 2, "completed", 1), ("T3", "P2", 1, "completed", 2)]),
+    _sales(2, [("T1", "P1", 1, "completed", 1), ("T2", "P1", 0, "completed", 1), ("T4", "P1", 3, " completed ", 3)]),
+    _sales(3, [("T3", "P2", 2, "cancelled", 2), ("T3", "P2", 2, "cancelled", 2), ("T4", "P2", 4, "completed", 4)]),  # T4 moves to P2
+]
+PRODUCT_ROWS = [_products(1, [("P1", "one", 5.0, 3)]), _products(2, [("P1", "uno", 5.0, 60), ("P2", "two", 2.0, 0)]), _products(3, [("P1", "bad", -1.0, 9)])]
+
+
+def _arrive(spark, entity, loads, folder: str) -> None:
+    """One file for each load, read in this order."""
     base = time.time() - 100
-    # newest load lands first, so the stream sees the loads in reverse order
-    for i, rows in enumerate(reversed(loads)):
+    for i, rows in enumerate(loads):
         path = os.path.join(folder, f"part{i}")
-        spark.createDataFrame(rows, TRANSACTIONS.raw_ddl).coalesce(1).write.parquet(path)
+        spark.createDataFrame(rows, entity.raw_ddl).coalesce(1).write.parquet(path)
         for f in os.listdir(path):
             os.utime(os.path.join(path, f), (base + i, base + i))
-    state = sales.SalesState(spark, Lakehouse(spark, scratch_path(spark, "stream-test")), NOW, buckets=4)
-    query = sales.start_sales_stream(sales.raw_sales_stream(spark, folder, files_per_trigger=1), state,
-                                     str(tmp_path / "ckpt"))
-    query.awaitTermination(600)
-    all_rows = spark.createDataFrame([r for rows in loads for r in rows], TRANSACTIONS.raw_ddl)
-    expected = cleanse.clean_transactions(all_rows, NOW)
-    assert_same(state.table(), expected.toPandas(), key=["id_transacao"])
-    assert {r["id_transacao"]: r["quantidade"] for r in state.table().collect()} == {"T1": 1, "T2": 2, "T3": 2, "T4": 3}
-    assert_same(state.report("vendas_diarias"), reports.daily_sales(expected).toPandas(), key=["data_venda"])
-    assert_same(state.report("gasto_por_cliente"), sales.customer_spend(expected).toPandas(), key=["id_cliente"])
-    assert_same(state.report("receita_por_hora"), sales.hourly_revenue(expected).toPandas(), key=["janela_inicio"])
-    assert state.report("vendas_diarias").filter(F.col("data_venda") == dt.date(2024, 5, 2)).count() == 0
-
-
-class _StoppingLake(Lakehouse):
-    """Stops once, just before or just after the chosen snapshot write."""
-
-    left: int | None = None
-    after = False
-
-    def write_snapshot(self, table, df):
-        if self.left is not None:
-            self.left -= 1
-        stops = self.left == 0
-        if stops and not self.after:
-            self.left = None
-            raise InterruptedError(table)
-        path = super().write_snapshot(table, df)
-        if stops:
-            self.left = None
-            raise InterruptedError(table)
-        return path
-
-
-def test_a_batch_stopped_between_any_two_writes_counts_every_sale_once(spark):
-    """One sale moves to another day, hour and customer in every batch; each batch stops once and is replayed."""
-    def sale(load: int):
-        when = dt.datetime(2024, 5, 20, load, tzinfo=UTC)
-        return [("T1", f"C{load}", "P1", 1, 10.0, 10.0, dt.datetime(2024, 5, load, load, tzinfo=UTC), "completed", "pix",
-                 when, load, f"load{load}.json", when, 0)]
-
-    lake = _StoppingLake(spark, scratch_path(spark, "stopping-test"))
-    state = sales.SalesState(spark, lake, NOW, buckets=2)
-    rows = sale(1) + _rows(1, dt.datetime(2024, 5, 20, 1, tzinfo=UTC), [("T2", 2, "completed", 1)])
-    state.apply(spark.createDataFrame(rows, TRANSACTIONS.raw_ddl))
-    # Three reports and the commit are written, in this order; the last case stops after the commit.
-    for load, (write, after) in enumerate([(1, False), (2, False), (3, False), (4, False), (4, True)], start=2):
-        batch = spark.createDataFrame(sale(load), TRANSACTIONS.raw_ddl)
-        lake.left, lake.after = write, after
-        with pytest.raises(InterruptedError):
-            state.apply(batch)
-        days = {r["data_venda"].day for r in state.report("vendas_diarias").collect()}
-        assert days == {1, load if after else load - 1}
-        state.apply(batch)
-        rows += sale(load)
-        expected = cleanse.clean_transactions(spark.createDataFrame(rows, TRANSACTIONS.raw_ddl), NOW)
-        assert_same(state.table(), expected.toPandas(), key=["id_transacao"])
-        assert_same(state.report("vendas_diarias"), reports.daily_sales(expected).toPandas(), key=["data_venda"])
-        assert_same(state.report("gasto_por_cliente"), sales.customer_spend(expected).toPandas(), key=["id_cliente"])
-        assert_same(state.report("receita_por_hora"), sales.hourly_revenue(expected).toPandas(), key=["janela_inicio"])
+
+
+def _all(spark, entity, loads):
+    return spark.createDataFrame([r for rows in loads for r in rows], entity.raw_ddl)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_tables_and_reports_ignore_arrival_order_and_survive_a_crash(spark, tmp_path, order):
+    streams = {}
+    for entity, loads in ((TRANSACTIONS, SALES), (PRODUCTS, PRODUCT_ROWS)):
+        folder = str(tmp_path / entity.section)
+        _arrive(spark, entity, loads[::order], folder)
+        streams[entity] = (folder, loads)
+
+    def start(on_batch=None):
+        return sales.start_current_tables({e: sales.raw_stream(spark, e, f, 1) for e, (f, _) in streams.items()}, log, str(tmp_path / "ckpt"), on_batch=on_batch)
+
+    def stop(batch: int) -> None:
+        if batch == 1:
+            raise InterruptedError("stopped after a batch was written, before it was noted as done")
+
+    log = scratch_path(spark, "current")
+    with pytest.raises(StreamingQueryException):
+        start(stop).awaitTermination(600)
+    start().awaitTermination(600)
+    assert len([d for d in os.listdir(log) if d.startswith("lote=")]) >= 3  # one load at a time
+    current = sales.CurrentTables(spark, log)
+    tx, products = cleanse.clean_transactions(_all(spark, TRANSACTIONS, SALES), NOW), cleanse.clean_products(_all(spark, PRODUCTS, PRODUCT_ROWS), NOW)
+    got = current.cleansed(TRANSACTIONS, NOW)
+    assert_same(got, tx.toPandas(), key=["id_transacao"])
+    assert {r.id_transacao: r.quantidade for r in got.collect()} == {"T1": 1, "T2": 2, "T3": 2, "T4": 4}
+    for report, key in ((reports.daily_sales, "data_venda"), (sales.customer_spend, "id_cliente"), (sales.hourly_revenue, "janela_inicio")):
+        assert_same(report(got), report(tx).toPandas(), key=[key])
+    stock = reports.inventory_status(current.cleansed(PRODUCTS), got, DAY)
+    assert_same(stock, reports.inventory_status(products, tx, DAY).toPandas(), key=["id_produto"])
+    assert {r.id_produto: (r.nome, r.vendido_ultimos_30_dias) for r in stock.collect()} == {"P1": ("uno", 3), "P2": ("two", 4)}

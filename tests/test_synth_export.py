@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.jobs import lakehouse
 from vitrine.jobs.lake import Lake
 from vitrine.plans import cleanse, loading, synth
 from vitrine.schema import ENTITIES
@@ -50,15 +51,37 @@ def test_synthetic_sales_do_not_depend_on_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_synthetic_customers_and_products(spark):
-    c = synth.synth_customers(spark, 1000, 1, AS_OF.date())
-    p = synth.synth_products(spark, 1000, 1, AS_OF)
-    assert c.select("id_cliente").distinct().count() == 1000
-    assert c.filter(F.col("segmento_cliente").isin(*synth.SEGMENTS)).count() == 1000
-    rows = p.collect()
-    for r in rows:
-        assert r["subcategoria"] in synth.CATEGORIES[r["categoria"]]
+def _as_loaded(df, key: str):
+    """Synthetic rows with the lineage of one load."""
+    return df.withColumns({"carregado_em": F.lit(AS_OF).cast("timestamp"), "_load_id": F.lit(1).cast("long"), "_source_file": F.lit("synthetic"),
+                           "_file_mtime": F.lit(AS_OF).cast("timestamp"), "_source_pos": F.col(key).substr(6, 12).cast("long")})
+
+
+def test_synthetic_customers(spark, sf001):
+    df = synth.synth_customers(spark, 100_000, 1, AS_OF.date())
+    shares = {r["segmento_cliente"]: r["count"] / 100_000 for r in df.groupBy("segmento_cliente").count().collect()}
+    assert set(shares) == set(synth.SEGMENTS) and all(abs(v - 0.25) < 0.01 for v in shares.values())
+    cleansed = cleanse.clean_customers(_as_loaded(df, "id_cliente"), AS_OF).select(df.columns)
+    assert cleansed.count() == 100_000 and cleansed.exceptAll(df).isEmpty()
+    made = lakehouse.synth_customers(spark, sf001)
+    assert made.count() == Lake(spark, sf001).customers().count()
+
+
+def test_synthetic_products_use_given_categories_and_suppliers(spark, sf001):
+    products = Lake(spark, sf001).products().cache()
+    df = synth.synth_products(products, 1, AS_OF).cache()
+    assert df.count() == products.count()
+    assert df.exceptAll(synth.synth_products(products.repartition(7), 1, AS_OF)).isEmpty()
+    assert not df.exceptAll(synth.synth_products(products, 2, AS_OF)).isEmpty()
+    kinds = {tuple(r) for r in products.select("categoria", "subcategoria").collect()}
+    suppliers = {r[0] for r in products.select("fornecedor").collect()} - {None}
+    for r in df.collect():
+        assert (r["categoria"], r["subcategoria"]) in kinds and r["fornecedor"] in suppliers
         assert 10 <= r["preco"] <= 2000 and 0.3 * r["preco"] - 0.01 <= r["custo"] <= 0.7 * r["preco"] + 0.01
+    cleansed = cleanse.clean_products(_as_loaded(df, "id_produto"), AS_OF).select(df.columns)
+    assert cleansed.count() == df.count() and cleansed.exceptAll(df).isEmpty()
+    unsupplied = synth.synth_products(products.withColumn("fornecedor", F.lit(None).cast("string")), 1, AS_OF)
+    assert unsupplied.where("fornecedor is null").count() == df.count()
 
 
 @pytest.mark.parametrize("n_files", [1, 4])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.params import days_before
 from vitrine.jobs.lake import Lake
-from vitrine.plans import approx, audit, cleanse, customers, products, reports, sales
+from vitrine.plans import approx, audit, cleanse, customers, products, reports, sales, versions
 from vitrine.session import scratch_path
 
 # Days before the end of the history of the earlier state that some jobs compare with.
@@ -208,3 +208,13 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return ml.demand_forecast(lake.products(), lake.transactions(), lake.as_of)
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return versions.price_change_effect(lake.raw_products, lake.transactions())
+
+
+def outdated_cleansed_rows(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return versions.outdated_cleansed_rows({"clientes": lake.raw_customers, "produtos": lake.raw_products, "transacoes": lake.raw_transactions})

@@ -303,3 +303,20 @@ b AS (SELECT DISTINCT id_cliente, id_produto FROM completed)
 SELECT x.id_produto AS produto_a, y.id_produto AS produto_b, count(*) AS clientes
 FROM b x JOIN b y ON x.id_cliente = y.id_cliente AND x.id_produto < y.id_produto
 GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+#: Pairs every change with every sale of its product.
+PRICE_CHANGE_EFFECT_SQL = """
+WITH loaded AS (
+  SELECT id_produto, carregado_em, preco FROM bronze_produtos
+  WHERE id_produto IS NOT NULL AND nome IS NOT NULL AND categoria IS NOT NULL AND preco > 0 AND NOT isnan(preco) AND quantidade_estoque >= 0
+  QUALIFY row_number() OVER (PARTITION BY id_produto, carregado_em ORDER BY _file_mtime DESC, _source_file DESC, _source_pos DESC) = 1),
+changes AS (
+  SELECT id_produto, carregado_em AS alterado_em, lag(preco) OVER (PARTITION BY id_produto ORDER BY carregado_em) AS preco_antes, preco AS preco_depois
+  FROM loaded QUALIFY preco_antes <> preco_depois),
+spans AS (SELECT *, alterado_em - INTERVAL 720 HOUR AS de, alterado_em + INTERVAL 720 HOUR AS ate FROM changes)
+SELECT id_produto, alterado_em, preco_antes, preco_depois,
+  CAST(coalesce(sum(quantidade) FILTER (data_transacao >= de AND data_transacao < alterado_em), 0) AS BIGINT) AS unidades_antes,
+  CAST(coalesce(sum(quantidade) FILTER (data_transacao >= alterado_em AND data_transacao < ate), 0) AS BIGINT) AS unidades_depois,
+  coalesce(sum(valor_total) FILTER (data_transacao >= de AND data_transacao < alterado_em), 0) AS receita_antes,
+  coalesce(sum(valor_total) FILTER (data_transacao >= alterado_em AND data_transacao < ate), 0) AS receita_depois
+FROM spans LEFT JOIN completed USING (id_produto) GROUP BY id_produto, alterado_em, preco_antes, preco_depois"""

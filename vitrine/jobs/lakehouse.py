@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.params import days_before
 from vitrine.jobs.lake import Lake, latest_notice
-from vitrine.plans import cleanse, loading, reports
+from vitrine.plans import cleanse, loading, reports, synth
 from vitrine.schema import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from vitrine.session import scratch_path
 from vitrine.sources import landing
+from vitrine.sources.catalog import publish_layers
 from vitrine.sources.store import Lakehouse
 
 MERGE_WINDOW_DAYS = 60
@@ -86,6 +87,18 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     return loading.publish_views(spark, store)
 
 
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed files, refresh, publish all layers, and count the rows of every name in a session of its own."""
+    lake = Lake(spark, root)
+    load_time = latest_notice(lake.landed)
+    store = _new_lake(spark, root, "warehouse")
+    loading.ingest(spark, store, lake.landed, load_time, batch=f"batch-{load_time:%Y%m%dT%H%M%S%f}")
+    loading.refresh(spark, store, load_time, publish=False)
+    reader = spark.newSession()
+    names = publish_layers(spark, store)
+    return spark.createDataFrame([(*name.split("."), reader.table(name).count()) for name in names], "camada string, nome string, linhas bigint")
+
+
 def refresh_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """A refresh that stops while writing a table leaves readers on complete tables; a rerun completes it.
 
@@ -99,16 +112,16 @@ def refresh_after_failure(spark: SparkSession, root: str) -> DataFrame:
     before = {name: store.complete_version(name) for name, _, _ in loading.CLEANSED}
     try:
         with store.refresh_lock():
-            store.write_snapshot("clientes", cleanse.clean_customers(store.raw(CUSTOMERS), lake.now))
+            store.write_snapshot("clientes", cleanse.clean_customers(store.raw(CUSTOMERS), lake.now), commit=False)
             broken = cleanse.clean_products(store.raw(PRODUCTS), lake.now).withColumn(
                 "id_produto", F.when(F.col("quantidade_estoque") >= 0, F.raise_error(F.lit("refresh stopped")))
                 .otherwise(F.col("id_produto")))
-            store.write_snapshot("produtos", broken)
+            store.write_snapshot("produtos", broken, commit=False)
     except Exception:  # the interrupted refresh
         pass
     for name, _, _ in loading.CLEANSED:
         current = store.complete_version(name)
-        if current is None or (name != "clientes" and current != before[name]):
+        if current is None or current != before[name]:
             raise RuntimeError(f"table {name} is not readable as a complete version after the interruption")
     return loading.refresh(spark, store, lake.now)
 
@@ -145,8 +158,18 @@ def export_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def synth_transactions(spark: SparkSession, root: str) -> DataFrame:
     """As many seeded synthetic sales as there are cleansed sales, over the cleansed customers and products."""
-    from vitrine.plans.synth import synth_transactions as generate
-
     lake = Lake(spark, root)
     n = lake.transactions().count()
-    return generate(lake.customers(), lake.products(), max(n, 1), SYNTH_SEED, lake.now)
+    return synth.synth_transactions(lake.customers(), lake.products(), max(n, 1), SYNTH_SEED, lake.now)
+
+
+def synth_customers(spark: SparkSession, root: str) -> DataFrame:
+    """As many seeded synthetic customers as there are cleansed customers."""
+    lake = Lake(spark, root)
+    return synth.synth_customers(spark, lake.customers().count(), SYNTH_SEED, lake.as_of)
+
+
+def synth_products(spark: SparkSession, root: str) -> DataFrame:
+    """As many seeded synthetic products as there are cleansed products, in their categories and from their suppliers."""
+    lake = Lake(spark, root)
+    return synth.synth_products(lake.products(), SYNTH_SEED, lake.now)

@@ -29,9 +29,9 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
     labels = edges.select(node).distinct().withColumn("componente", F.col(node)).checkpoint()
     while True:
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("componente").alias("_l"))
-        near = join_unique(edges, link_label, link).groupBy(node).agg(F.min("_l").alias("componente"))
+        near = join_unique(edges, link_label, link, node).groupBy(node).agg(F.min("_l").alias("componente"))
         further = labels.select(F.col(node).alias("componente"), F.col("componente").alias("_further"))
-        new = join_unique(near, further, "componente").select(node, F.least("componente", "_further").alias("componente")).checkpoint()
+        new = join_unique(near, further, "componente", node).select(node, F.least("componente", "_further").alias("componente")).checkpoint()
         if new.join(labels.withColumnRenamed("componente", "_old"), node).filter("componente <> _old").isEmpty():
             return new
         labels = new

@@ -13,7 +13,7 @@ from vitrine.functions.params import Day, Instant, timestamp_param
 from vitrine.plans import cleanse, reports
 from vitrine.schema import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS
 from vitrine.sources import landing
-from vitrine.sources.catalog import register_layers
+from vitrine.sources.catalog import publish_layers
 from vitrine.sources.store import Lakehouse
 
 # Cleansed tables: name in the lake, raw entity, cleansing rule.
@@ -64,7 +64,7 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: I
                     .withColumn("carregado_em", timestamp_param(load_time))
                     .withColumnRenamed("nome_arquivo", "_source_file")
                     .withColumnRenamed("primeiro_aviso", "_file_mtime"))
-            lake.write_raw(entity, rows)
+            lake.write_raw(entity, rows, batch)
         if on_raw_written is not None:
             on_raw_written(batch)
         lake.write_manifest(manifest.select(*landing.MANIFEST_COLUMNS, "_load_id", "carregado_em"), batch)
@@ -97,21 +97,21 @@ def publish_views(spark: SparkSession, lake: Lakehouse, as_of: Day | None = None
     return spark.createDataFrame([(reports.VIEW_NAMES[r],) for r in views], "view_name string")
 
 
-def refresh(spark: SparkSession, lake: Lakehouse, now: Instant, as_of: Day | None = None) -> DataFrame:
+def refresh(spark: SparkSession, lake: Lakehouse, now: Instant, as_of: Day | None = None, publish: bool = True) -> DataFrame:
     """Rebuild the three cleansed tables from the whole raw history, then republish the views.
 
-    Each table is written as a new snapshot and becomes current when its write
-    commits; the ``silver`` catalog views are then repointed to it. Returns
+    Each table is written as a new snapshot; all become current together. The
+    published layers follow by themselves, so ``publish`` only matters for the
+    first refresh of a lake and for this session's report views. Returns
     (tabela, linhas) per table.
     """
-    counts = []
-    with lake.refresh_lock():
-        for name, entity, rule in CLEANSED:
-            path = lake.write_snapshot(name, rule(lake.raw(entity), now))
-            counts.append((name, spark.read.parquet(path).count()))
-        register_layers(spark, lake)
+    with lake.refresh_lock() as lock:
+        paths = {name: lake.write_snapshot(name, rule(lake.raw(entity), now), commit=False) for name, entity, rule in CLEANSED}
+        lake.commit(paths, lock)
+    if publish:
+        publish_layers(spark, lake)
         publish_views(spark, lake, as_of)
-    return spark.createDataFrame(counts, "tabela string, linhas bigint")
+    return spark.createDataFrame([(name, spark.read.parquet(path).count()) for name, path in paths.items()], "tabela string, linhas bigint")
 
 
 def merge_new_loads(stored: DataFrame, raw_tx: DataFrame, cutoff: Instant, now: Instant) -> DataFrame:

@@ -66,7 +66,7 @@ def product_performance(products: DataFrame, tx: DataFrame) -> DataFrame:
 
 def sales_with_products(products: DataFrame, tx: DataFrame, product_cols: list[str]) -> DataFrame:
     """Completed sales paired with the cleansed product of the same key; unpaired sales drop."""
-    return join_unique(completed(tx), products.select("id_produto", *product_cols), "id_produto")
+    return join_unique(completed(tx), products.select("id_produto", *product_cols), "id_produto", "id_transacao")
 
 
 def category_sales(products: DataFrame, tx: DataFrame) -> DataFrame:

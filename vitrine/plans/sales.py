@@ -21,7 +21,7 @@ def orphan_transactions(customers: DataFrame, products: DataFrame, tx: DataFrame
     known_c = customers.select("id_cliente", F.lit(True).alias("_c"))
     known_p = products.select("id_produto", F.lit(True).alias("_p"))
     sales = tx.select("id_transacao", "id_cliente", "id_produto", "status", "valor_total", "data_transacao")
-    flagged = (join_unique(join_unique(sales, known_c, "id_cliente", "left"), known_p, "id_produto", "left")
+    flagged = (join_unique(join_unique(sales, known_c, "id_cliente", "id_transacao", "left"), known_p, "id_produto", "id_transacao", "left")
                .withColumn("cliente_desconhecido", F.col("_c").isNull())
                .withColumn("produto_desconhecido", F.col("_p").isNull()))
     return (flagged.filter(F.col("cliente_desconhecido") | F.col("produto_desconhecido"))
@@ -62,7 +62,7 @@ def supplier_performance(products: DataFrame, tx: DataFrame) -> DataFrame:
                    .groupBy("fornecedor")
                    .agg(F.count(F.lit(1)).alias("produtos_vendidos"), F.sum("_n").alias("total_transacoes"),
                         F.sum("_q").alias("quantidade_vendida"), F.sum("_v").alias("receita_total")))
-    buyers = (join_unique(sold.select("id_produto", "id_cliente").distinct(), suppliers, "id_produto")
+    buyers = (join_unique(sold.select("id_produto", "id_cliente").distinct(), suppliers, "id_produto", "id_cliente")
               .groupBy("fornecedor").agg(F.count_distinct("id_cliente").alias("clientes_unicos")))
     joined = per_product.alias("p").join(buyers.alias("b"), F.col("p.fornecedor").eqNullSafe(F.col("b.fornecedor")))
     return joined.select(F.col("p.fornecedor").alias("fornecedor"), "produtos_vendidos", "total_transacoes",

@@ -1,62 +1,69 @@
-"""Named layers in the session catalog: ``bronze`` and ``silver`` databases.
+"""The raw, cleansed and report layers under lasting names in the catalog.
 
-Raw tables are exposed as views over the whole raw history; of new loads they
-only show committed ones (those in the manifest). Cleansed tables are views over their current snapshot folder and
-are repointed with ``CREATE OR REPLACE VIEW`` after every refresh, so readers
-switch to a new version at once. The analytics reports are temporary views
-(see ``plans.loading.publish_views``) because they read the clock when queried.
+Every name is a view that finds its data when it is read: raw rows of all
+committed loads, the current version of a cleansed table, and reports over these
+names. A new load or refresh therefore shows at once, in any session of the
+catalog, without being published again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.schema import CUSTOMERS, PRODUCTS, TRANSACTIONS, Entity
+from vitrine.schema import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS, Entity
 from vitrine.sources.raw import table_path
+from vitrine.sources.report_views import REPORT_VIEWS
 from vitrine.sources.store import Lakehouse
 
-RAW_LAYER = "bronze"
-CLEAN_LAYER = "silver"
-# Table names inside each layer.
+RAW_LAYER, CLEAN_LAYER, REPORT_LAYER = "bronze", "silver", "analytics"
+# Table names inside the raw and the cleansed layer.
 LAYER_TABLES = {CUSTOMERS.table: "clientes", PRODUCTS.table: "produtos", TRANSACTIONS.table: "transacoes"}
 
 
-def _quote(path: str) -> str:
-    return "`" + path.replace("`", "``") + "`"
+def _files(kind: str, path: str) -> str:
+    return f"{kind}.`{path.replace('`', '``')}`"
 
 
-def _raw_view_sql(lake: Lakehouse, entity: Entity) -> str | None:
+def _raw_view(lake: Lakehouse, entity: Entity) -> str | None:
     """The whole raw history: the rows the lake started from and those of committed loads."""
-    cols, parts = ", ".join(entity.raw_columns), []
+    columns, parts = ", ".join(entity.raw_columns), []
     if lake.history_root is not None:
-        parts.append(f"SELECT {cols} FROM parquet.{_quote(table_path(lake.history_root, entity.table))}")
-    if lake.manifest() is not None and lake.exists(lake.raw_dir(entity)):
-        parts.append(f"SELECT {cols} FROM parquet.{_quote(lake.raw_dir(entity))} "
-                     f"WHERE _load_id IN (SELECT _load_id FROM parquet.{_quote(lake.manifest_dir)} WHERE _load_id IS NOT NULL)")
+        parts.append(f"SELECT {columns} FROM {_files('parquet', table_path(lake.history_root, entity.table))}")
+    if lake.exists(lake.manifest_dir) and lake.exists(lake.raw_dir(entity)):
+        parts.append(f"SELECT {columns} FROM {_files('parquet', lake.raw_dir(entity))} "
+                     f"WHERE _load_id IN (SELECT _load_id FROM {_files('parquet', lake.manifest_dir)} WHERE _load_id IS NOT NULL)")
     return " UNION ALL ".join(parts) or None
 
 
-def register_layers(spark: SparkSession, lake: Lakehouse) -> list[str]:
-    """Create the layer databases and (re)point every available table; return the names registered."""
-    for layer in (RAW_LAYER, CLEAN_LAYER):
+def _clean_view(lake: Lakehouse, table: str) -> str | None:
+    """The version that the newest commit names; only its folder is read."""
+    current = lake.snapshot(table)
+    if current is None:
+        return None
+    newest = (f"SELECT max(CAST(split_part(value, ' ', 2) AS INT)) FROM {_files('text', lake.commits_dir)} "
+              f"WHERE split_part(value, ' ', 1) = '{table}'")
+    return f"SELECT {', '.join(current.columns)} FROM {_files('parquet', lake.snapshot_dir(table))} WHERE v = ({newest})"
+
+
+def publish_layers(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> list[str]:
+    """Create or replace the names of every table that exists, and return them.
+
+    ``prefix`` goes before the layer names, so that several lakes can share a catalog.
+    """
+    raw, clean, report = (prefix + layer for layer in (RAW_LAYER, CLEAN_LAYER, REPORT_LAYER))
+    for layer in (raw, clean, report):
         location = f"{lake.base}/catalog/{layer}.db".replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
-    names = []
-    for entity in (CUSTOMERS, PRODUCTS, TRANSACTIONS):
-        query = _raw_view_sql(lake, entity)
-        if query is not None:
-            name = f"{RAW_LAYER}.{LAYER_TABLES[entity.table]}"
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-            names.append(name)
-    for table in LAYER_TABLES.values():
-        path = lake.complete_version(table)
-        if path is not None:
-            name = f"{CLEAN_LAYER}.{table}"
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quote(path)}")
-            names.append(name)
+    views = {f"{raw}.{LAYER_TABLES[entity.table]}": _raw_view(lake, entity) for entity in ENTITIES}
+    views |= {f"{clean}.{table}": _clean_view(lake, table) for table in LAYER_TABLES.values()}
+    if all(views[f"{clean}.{table}"] for table in LAYER_TABLES.values()):
+        views |= {f"{report}.{name}": query.format(silver=clean) for name, query in REPORT_VIEWS.items()}
+    names = [name for name, query in views.items() if query]
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {views[name]}")
     return names
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """Scan a registered table by layer and name, e.g. ``read_table(spark, "silver", "clientes")``."""
+    """Scan a published table by layer and name, e.g. ``read_table(spark, "silver", "clientes")``."""
     return spark.table(f"{layer}.{name}")

@@ -1,41 +1,75 @@
-"""Cleansed sales and sales reports kept current while raw sale rows stream in.
-
-The state is the cleansed sales table plus the lineage columns that decide
-which version of a key is newest. A micro-batch keeps its valid rows, takes the
-newest per key, and merges them with the state by the same newest-first order,
-so the result does not depend on arrival order and a replayed batch changes
-nothing. Reports are updated only for the groups (days, hours, customers) that
-the changed sales touched, before and after the change.
+"""Cleansed tables and reports kept current while raw rows stream in.
+
+Spark's own stream state holds the newest valid version of every key. Each
+micro-batch appends the versions that changed to a log, and the tables and
+reports are read from the log's newest version of each key. Rows may therefore
+arrive in any order and however late, and a batch that is repeated after a crash
+replaces what it had written before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from vitrine.functions.dates import utc_date
-from vitrine.functions.params import Instant, timestamp_param
-from vitrine.operators.dedup import latest_per_key
-from vitrine.plans import reports, rules
-from vitrine.plans.cleanse import completed, normalize_transaction
-from vitrine.schema import CLEAN_TRANSACTION_COLUMNS, NEWEST_FIRST, TRANSACTIONS
-from vitrine.sources.store import Lakehouse
+from vitrine.functions.params import Instant
+from vitrine.plans import cleanse, rules
+from vitrine.plans.cleanse import completed
+from vitrine.schema import CUSTOMERS, NEWEST_FIRST, PRODUCTS, TRANSACTIONS, Entity
 
-STATE = "transacoes_estado"
-STATE_INDEX = "transacoes_estado_ponteiros"
+#: Rule for valid rows and cleansing of each kind of raw row.
+RULES = {CUSTOMERS: (rules.valid_customer, cleanse.clean_customers), PRODUCTS: (rules.valid_product, cleanse.clean_products),
+         TRANSACTIONS: (rules.valid_transaction, cleanse.clean_transactions)}
 
 
-def raw_sales_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRANSACTIONS.raw_ddl)
-    reader = reader.option("recursiveFileLookup", "true")
+def raw_stream(spark: SparkSession, entity: Entity, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows of one entity arriving as Parquet files in ``folder``, oldest file first."""
+    reader = spark.readStream.schema(entity.raw_ddl).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
+def newest_versions(streams: dict[Entity, DataFrame]) -> DataFrame:
+    """The newest valid version of each key of the streams, as one stream with a column for every entity."""
+    parts = None
+    for entity, rows in streams.items():
+        row = F.struct(*entity.raw_columns)
+        columns = [(row if e is entity else F.lit(None).cast(StructType.fromDDL(e.raw_ddl))).alias(e.section) for e in streams]
+        part = rows.where(RULES[entity][0]()).select(F.lit(entity.section).alias("secao"), F.col(entity.key).alias("chave"),
+                                                     F.struct(*NEWEST_FIRST).alias("ordem"), F.struct(*columns).alias("versao"))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy("secao", "chave").agg(F.max_by("versao", "ordem").alias("versao")).select("secao", "versao.*")
+
+
+class CurrentTables:
+    """Reads the tables that a stream keeps current in the folder ``log``."""
+
+    def __init__(self, spark: SparkSession, log: str):
+        self.spark, self.log = spark, log
+
+    def cleansed(self, entity: Entity, now: Instant | None = None) -> DataFrame:
+        """The cleansed table of ``entity`` over all rows that have arrived."""
+        versions = self.spark.read.parquet(self.log).where(F.col("secao") == entity.section).select(f"{entity.section}.*")
+        return RULES[entity][1](versions, now)
+
+
+def start_current_tables(streams: dict[Entity, DataFrame], log: str, checkpoint: str, available_now: bool = True,
+                         on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Keeps the tables of ``streams`` current in ``log``; ``on_batch`` is called after each written batch."""
+    def write(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{log}/lote={batch}")
+        if on_batch is not None:
+            on_batch(batch)
+
+    writer = newest_versions(streams).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
 def hourly_revenue(tx: DataFrame) -> DataFrame:
     w = F.window("data_transacao", "1 hour")
     return (completed(tx).groupBy(w.alias("w"))
@@ -50,124 +84,3 @@ def customer_spend(tx: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_transacoes"), F.sum("valor_total").alias("valor_total_gasto"),
                  F.min("data_transacao").alias("primeira_transacao"),
                  F.max("data_transacao").alias("ultima_transacao")))
-
-
-def _hour(c: Column) -> Column:
-    return F.window(c, "1 hour").start
-
-
-# Reports kept by the stream: name -> (report over cleansed sales, group key of a sale, key column).
-REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[], Column], str]] = {
-    "vendas_diarias": (reports.daily_sales, lambda: utc_date("data_transacao"), "data_venda"),
-    "receita_por_hora": (hourly_revenue, lambda: _hour(F.col("data_transacao")), "janela_inicio"),
-    "gasto_por_cliente": (customer_spend, lambda: F.col("id_cliente"), "id_cliente"),
-}
-
-
-def _bucket_paths(pointers: dict[str, str]) -> list[str]:
-    return [path for part, path in pointers.items() if part.isdigit()]
-
-
-class SalesState:
-    """Cleansed sales state and the maintained reports in a lake folder.
-
-    The state is split into ``buckets`` by a hash of the sale key. A batch
-    rewrites only the buckets its keys fall in and the reports, as new folders,
-    and then commits all of them at once by writing a new version of a small
-    pointer table (one row per bucket and report: its current folder). Readers
-    follow the newest complete pointer version. A batch that stopped before it
-    has changed nothing, and a replayed batch gives the same result. Frequent small micro-batches therefore
-    cost in proportion to the buckets they touch, not to the whole state.
-    """
-
-    def __init__(self, spark: SparkSession, lake: Lakehouse, now: Instant, reports_kept=tuple(REPORTS),
-                 buckets: int = 64):
-        self.spark = spark
-        self.lake = lake
-        self.now = now
-        self.reports_kept = tuple(reports_kept)
-        self.buckets = buckets
-
-    def _pointers(self) -> dict[str, str]:
-        """Current folder of each bucket, named by its number, and of each report."""
-        index = self.lake.snapshot(STATE_INDEX)
-        return {} if index is None else {r["part"]: r["path"] for r in index.collect()}
-
-    def state(self) -> DataFrame | None:
-        paths = _bucket_paths(self._pointers())
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def table(self) -> DataFrame:
-        """The cleansed sales table (without lineage)."""
-        state = self.state()
-        if state is None:
-            return self.spark.createDataFrame([], ", ".join(
-                f"{c} {t}" for c, t in zip(CLEAN_TRANSACTION_COLUMNS, [f.kind for f in TRANSACTIONS.fields] + ["timestamp"])))
-        return state.select(*CLEAN_TRANSACTION_COLUMNS)
-
-    def report(self, name: str) -> DataFrame | None:
-        path = self._pointers().get(name)
-        return self.spark.read.parquet(path) if path else None
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("id_transacao"), F.lit(self.buckets)).cast("int")
-
-    def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of raw sale rows into the state and update the reports."""
-        valid = batch.filter(rules.valid_transaction())
-        cols = CLEAN_TRANSACTION_COLUMNS + list(NEWEST_FIRST)
-        newest = (normalize_transaction(latest_per_key(valid, "id_transacao"))
-                  .withColumn("atualizado_em", timestamp_param(self.now)).select(*cols)
-                  .withColumn("_bucket", self._bucket()).cache())
-        try:
-            touched = sorted(str(r["_bucket"]) for r in newest.select("_bucket").distinct().collect())
-            if not touched:
-                return
-            pointers = self._pointers()
-            old_paths = [pointers[b] for b in touched if b in pointers]
-            old = self.spark.read.parquet(*old_paths).select(*cols) if old_paths else None
-            merged = (newest.drop("_bucket") if old is None
-                      else latest_per_key(old.unionByName(newest.drop("_bucket")), "id_transacao"))
-            folder = self._next_state_folder()
-            (merged.withColumn("_bucket", self._bucket()).repartition("_bucket")
-             .write.mode("errorifexists").partitionBy("_bucket").parquet(folder))
-            pointers.update({b: f"{folder}/_bucket={b}" for b in touched})
-            new_rows = self.spark.read.parquet(*[pointers[b] for b in touched]).select(*cols)
-            # Keys whose stored version changed: the batch's winners, with their previous versions.
-            won = new_rows.join(newest.select("id_transacao", *NEWEST_FIRST), ["id_transacao", *NEWEST_FIRST], "left_semi")
-            before = old.join(won.select("id_transacao"), "id_transacao", "left_semi") if old is not None else None
-            state = self.spark.read.parquet(*_bucket_paths(pointers))
-            for name in self.reports_kept:
-                pointers[name] = self._write_report(name, won, before, state)
-            self.lake.write_snapshot(STATE_INDEX, self.spark.createDataFrame(
-                sorted(pointers.items()), "part string, path string").coalesce(1))
-        finally:
-            newest.unpersist()
-
-    def _next_state_folder(self) -> str:
-        base = f"{self.lake.base}/silver/{STATE}"
-        versions = [int(n[2:]) for n in self.lake._children(base) if n.startswith("v=") and n[2:].isdigit()]
-        return f"{base}/v={(max(versions) + 1 if versions else 1):08d}"
-
-    def _write_report(self, name: str, won: DataFrame, before: DataFrame | None, state: DataFrame) -> str:
-        """Writes the report after this batch to a new folder, which the caller commits."""
-        build, group, key = REPORTS[name]
-        touched = won.select(group().alias(key))
-        if before is not None:
-            touched = touched.unionByName(before.select(group().alias(key)))
-        touched = touched.distinct()
-        affected = state.withColumn("_g", group()).join(touched.withColumnRenamed(key, "_g"), "_g", "left_semi").drop("_g")
-        fresh = build(affected.select(*CLEAN_TRANSACTION_COLUMNS))
-        current = self.report(name)
-        updated = fresh if current is None else current.join(touched, key, "left_anti").unionByName(fresh)
-        return self.lake.write_snapshot(name, updated)
-
-
-def start_sales_stream(raw_rows: DataFrame, state: SalesState, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch)
-
-    writer = raw_rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
