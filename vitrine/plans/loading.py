@@ -48,7 +48,7 @@ def ingest(spark: SparkSession, lake: Lakehouse, landed: DataFrame, load_time: I
     if skip_known and known is not None:
         files = files.join(known.select(F.col("arquivo_origem").alias("nome_arquivo")).distinct(),
                            "nome_arquivo", "left_anti")
-    parsed = landing.parse_envelopes(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = landing.parse_envelopes(files).drop("conteudo").persist(StorageLevel.MEMORY_AND_DISK)
     manifest = (landing.manifest_of(parsed)
                 .withColumn("_load_id", F.when(F.col("status") == "sucesso",
                                                load_id(F.lit(batch), F.col("arquivo_origem"))))
