@@ -271,6 +271,20 @@ def test_mix_uses_every_document_within_the_limit(docs):
     assert set(used) == set(range(len(_texts()))) and max(used.values()) <= 3
 
 
+def test_a_tiny_source_does_not_change_how_others_are_mixed(spark):
+    def uses(rows: list[tuple]) -> Counter:
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _times string, _source int")
+        out = mix_sources(docs).collect()
+        assert all(r["_times"] == f"t{r.doc_id}" and r["_source"] == r.doc_id for r in out)
+        return Counter(r.source for r in out)
+
+    rows = [(i, "a b c d", "large" if i % 4 else "small", f"t{i}", i) for i in range(2000)]
+    alone, joined = uses(rows), uses([*rows, (9000, "word", "", "t9000", 9000), (9001, None, None, "t9001", 9001)])
+    assert alone["large"] == joined["large"] == 1500
+    assert 700 <= alone["small"] <= 800 and abs(joined["small"] - alone["small"]) <= 10
+    assert {"", None} <= set(joined)
+
+
 def test_empty_tables(spark, ranks):
     empty = spark.createDataFrame([], SCHEMA)
     flagged = empty.selectExpr("doc_id", "text", "false held_out")

@@ -3,7 +3,9 @@
 Each source's share of all tokens is raised to an exponent between 0 (all
 sources alike) and 1 (as they are) and normalised. The exponent is searched by
 repeated section: the flattest mix is taken that neither exceeds the target
-entropy nor repeats any source more often than allowed.
+entropy nor repeats any source of some size more often than allowed. Sources
+with less than one in ``SOME_SIZE`` tokens do not hold the others back; they are
+repeated as often as allowed.
 
 The weights are then realised over blocks. A source's documents lie in
 ``BLOCKS`` blocks; every full pass takes all of them, and the last, partial pass
@@ -21,7 +23,7 @@ from pyspark.sql.window import Window
 from vitrine.llm.columns import SPACES
 from vitrine.llm.tables import stored
 
-BLOCKS = 256
+BLOCKS, SOME_SIZE = 256, 100
 
 
 def tokens(text: Column) -> Column:
@@ -37,9 +39,10 @@ def find_exponent(sources: DataFrame, max_repeats: float, max_entropy: float | N
     ``max_entropy`` is in bits. Every step is one aggregation over the sources
     that tries 16 exponents at once.
     """
-    total, largest, smallest = sources.where("tokens > 0").agg(F.sum("tokens"), F.max("tokens"), F.min("tokens")).first()
+    total, largest = sources.where("tokens > 0").agg(F.sum("tokens"), F.max("tokens")).first()
     if not total:
         return 1.0
+    smallest = sources.where(F.col("tokens") * SOME_SIZE >= total).agg(F.min("tokens")).first()[0] or largest
     low, high = 0.0, 1.0
     share = F.col("tokens") / F.lit(float(total))
     for _ in range(6):
@@ -63,21 +66,26 @@ def mix_sources(docs: DataFrame, max_repeats: float = 1.5, max_entropy: float |
     The budget passes the largest source exactly once, so every document is used
     at least once and smaller sources are repeated, up to ``max_repeats`` times.
     Sorting by mix_order gives the mixed, block-wise permuted order. Rows without
-    source form a source of their own.
+    source form a source of their own. A null or blank text counts as one token,
+    and an empty table gives no rows. Columns named pass and mix_order are
+    replaced; all others stay, whatever they are called.
     """
+    docs = docs.drop("pass", "mix_order")
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS))
-    name = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     blocks = stored(docs.select(name.alias("_source"), block.alias("_block"), tokens(F.col("text")).alias("tokens"))
                     .groupBy("_source", "_block").agg(F.sum("tokens").alias("tokens")), "blocks")
     sources = blocks.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     exponent = find_exponent(sources, max_repeats, max_entropy)
     largest = sources.agg(F.max("tokens")).scalar()
-    repeats = sources.select("_source", F.col("tokens").alias("_all"), F.pow(largest / F.col("tokens"), F.lit(1 - exponent)).alias("_repeats"))
+    wanted = F.least(F.pow(largest / F.col("tokens"), F.lit(1 - exponent)), F.lit(float(max_repeats)))
+    repeats = sources.select("_source", F.col("tokens").alias("_all"), wanted.alias("_repeats"))
     order = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", F.lit(seed + 1)))
     before = F.sum("tokens").over(order) - F.col("tokens") / 2
     plan = blocks.join(repeats, "_source").select(
         "_source", "_block", (F.floor("_repeats") + F.when(before <= (F.col("_repeats") % 1) * F.col("_all"), 1).otherwise(0)).alias("_times"))
-    used = (docs.withColumns({"_source": name, "_block": block}).join(stored(plan, "mix"), ["_source", "_block"])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    used = (docs.select(row, F.col("doc_id").alias("_id"), name.alias("_source"), block.alias("_block")).join(stored(plan, "mix"), ["_source", "_block"])
             .withColumn("pass", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))))
-    return used.withColumn("mix_order", F.concat(F.lpad(F.hex(F.xxhash64("_source", "_block", "pass")), 16, "0"),
-                                                 F.lpad(F.hex(F.xxhash64("doc_id", "pass")), 16, "0"))).drop("_source", "_block", "_times")
+    mixed = F.concat(F.lpad(F.hex(F.xxhash64("_source", "_block", "pass")), 16, "0"), F.lpad(F.hex(F.xxhash64("_id", "pass")), 16, "0"))
+    return used.select("_row.*", "pass", mixed.alias("mix_order"))
