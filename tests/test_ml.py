@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -43,15 +45,33 @@ def test_recommendations_beat_chance_on_held_out_purchases(spark, lake):
     assert hit > 3 * 10 / n_products  # well above a random pick of 10 products
 
 
-def test_forecast_backtest_beats_zero_forecast(lake):
-    origin = F.date_sub(lake.as_of, 90)
-    fc = ml.demand_forecast(lake.products(), lake.transactions(), origin, settle_days=0)
-    day = utc_date("data_transacao")
-    actual = (completed(lake.transactions())
-              .filter((day >= origin) & (day < F.date_add(origin, 30)))
-              .groupBy("id_produto").agg(F.sum("quantidade").alias("y")))
-    scored = fc.join(actual, "id_produto", "left").fillna(0, ["y"])
-    r = scored.agg(F.sqrt(F.avg(F.pow(F.col("previsao_30_dias") - F.col("y"), 2))).alias("model"),
-                   F.sqrt(F.avg(F.pow(F.col("y"), 2))).alias("zero")).first()
-    assert fc.filter("previsao_30_dias < 0").count() == 0
-    assert r["model"] < r["zero"]
+@pytest.mark.parametrize("days_ago", [60, 90, 150])
+def test_forecast_beats_the_flat_mean_of_half_a_year(spark, data_dir, days_ago):
+    lake = Lake(spark, f"{data_dir}/sf0.1")
+    day, sold = utc_date("data_transacao"), completed(lake.transactions())
+    origin = F.date_sub(lake.as_of, days_ago)
+
+    def units(start, end):
+        return F.coalesce(F.sum(F.when((day >= start) & (day < end), F.col("quantidade"))), F.lit(0))
+
+    known = sold.groupBy("id_produto").agg(units(F.date_sub(origin, 180), origin).alias("before"), units(origin, F.date_add(origin, 30)).alias("after"))
+    scored = ml.demand_forecast(lake.products(), lake.transactions(), origin).join(known, "id_produto", "left").fillna(0)
+    r = scored.agg(*(F.sqrt(F.avg(F.pow(x - F.col("after"), 2))).alias(n) for n, x in (("model", F.col("previsao_30_dias")), ("flat", F.col("before") / 6)))).first()
+    assert r.model < 0.97 * r.flat
+
+
+def test_forecast_equals_plain_sums_and_knows_new_products(spark):
+    """Sales made up for the test: one old product, one first sold last week, one never sold."""
+    end, utc = dt.datetime(2024, 6, 1), dt.timezone.utc
+    made = {"old": 400, "new": 5, "unsold": 100}
+    sold = [("old", 300, 9), ("old", 20, 4), ("new", 2, 6)]
+    products = spark.createDataFrame([(p, (end - dt.timedelta(days=d)).replace(tzinfo=utc)) for p, d in made.items()], "id_produto string, criado_em timestamp")
+    tx = spark.createDataFrame([(p, n, (end - dt.timedelta(days=d)).replace(tzinfo=utc), "completed") for p, d, n in sold],
+                               "id_produto string, quantidade long, data_transacao timestamp, status string")
+    weight = [0.5 ** (i / 180) for i in range(400)]
+    units = {p: sum(n * weight[d - 1] for q, d, n in sold if q == p) for p in made}
+    days = {p: sum(weight[:d]) for p, d in made.items()}
+    usual = sum(units.values()) / sum(days.values())
+    got = {r.id_produto: r.previsao_30_dias for r in ml.demand_forecast(products, tx, end.date()).collect()}
+    assert got == pytest.approx({p: 30 * (units[p] + 60 * usual) / (days[p] + 60) for p in made})
+    assert got["new"] > got["unsold"] > 0

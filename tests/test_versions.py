@@ -66,3 +66,17 @@ def test_outdated_rows_take_one_shuffle_a_table(spark, data_dir):
 def test_category_sales_reads_only_what_it_sums(spark, data_dir):
     plan = analytics.category_gross_profit(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
     assert "metodo_pagamento" not in plan and "Subquery" not in plan
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,key", [("sales_as_sold", ["id_transacao"]), ("active_customers", ["data_venda"])])
+def test_history_reports_match_sql(spark, data_dir, size, name, key):
+    root = f"{data_dir}/{size}"
+    assert_same(getattr(analytics, name)(spark, root), duck(root, getattr(analytics_sql, name.upper() + "_SQL"), spark), key=key)
+
+
+def test_active_customers_do_not_depend_on_the_cutoff(spark, data_dir):
+    root = f"{data_dir}/odd"
+    want = analytics.active_customers(spark, root).toPandas()
+    for year in (2020, 2024, 2030):
+        assert_same(analytics.active_customers(spark, root, dt.datetime(year, 2, 1, tzinfo=UTC)), want, key=["data_venda"])

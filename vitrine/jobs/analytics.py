@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.params import days_before
+from vitrine.functions.params import Instant, days_before, timestamp_param
 from vitrine.jobs.lake import Lake
-from vitrine.plans import approx, audit, cleanse, customers, products, reports, sales, versions
+from vitrine.plans import activity, approx, audit, cleanse, customers, products, reports, sales, versions
 from vitrine.session import scratch_path
+from vitrine.sources.store import Lakehouse
 
 # Days before the end of the history of the earlier state that some jobs compare with.
 RESTATEMENT_DAYS = 60
 # Days between the two dates of the tier migration report.
 MIGRATION_DAYS = 365
+# Loads up to here build the first state of the count of active customers.
+ACTIVE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def cutoff(lake: Lake):
@@ -218,3 +223,20 @@ def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
 def outdated_cleansed_rows(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return versions.outdated_cleansed_rows({"clientes": lake.raw_customers, "produtos": lake.raw_products, "transacoes": lake.raw_transactions})
+
+
+def sales_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with the details in force when they were made, stored as a table for reports."""
+    lake = Lake(spark, root)
+    store = Lakehouse(spark, scratch_path(spark, "as-sold"))
+    store.write_snapshot("vendas_como_vendidas", versions.sales_as_sold(lake.raw_customers, lake.raw_products, lake.transactions()))
+    return store.snapshot("vendas_como_vendidas")
+
+
+def active_customers(spark: SparkSession, root: str, cutoff: Instant = ACTIVE_CUTOFF) -> DataFrame:
+    """Distinct buyers per day, week and month, built from the loads up to ``cutoff`` and brought up to date with the later ones."""
+    lake = Lake(spark, root)
+    store = Lakehouse(spark, scratch_path(spark, "active-customers"))
+    activity.update(store, cleanse.as_of_load(lake.raw_transactions, cutoff))
+    activity.update(store, lake.raw_transactions.where(F.col("carregado_em") > timestamp_param(cutoff)))
+    return activity.active_customers(store)

@@ -320,3 +320,26 @@ SELECT id_produto, alterado_em, preco_antes, preco_depois,
   coalesce(sum(valor_total) FILTER (data_transacao >= de AND data_transacao < alterado_em), 0) AS receita_antes,
   coalesce(sum(valor_total) FILTER (data_transacao >= alterado_em AND data_transacao < ate), 0) AS receita_depois
 FROM spans LEFT JOIN completed USING (id_produto) GROUP BY id_produto, alterado_em, preco_antes, preco_depois"""
+
+
+def _in_force(table: str, key: str, valid: str) -> str:
+    return f"""
+  SELECT t.id_transacao, v.* EXCLUDE ({key}) FROM silver_transacoes t JOIN {table} v ON t.{key} = v.{key} WHERE {valid}
+  QUALIFY row_number() OVER (PARTITION BY t.id_transacao ORDER BY v.carregado_em <= t.data_transacao DESC,
+    CASE WHEN v.carregado_em <= t.data_transacao THEN -epoch_us(v.carregado_em) ELSE epoch_us(v.carregado_em) END,
+    v._file_mtime DESC, v._source_file DESC, v._source_pos DESC) = 1"""
+
+
+SALES_AS_SOLD_SQL = f"""
+WITH c AS ({_in_force("bronze_clientes", "id_cliente", "v.nome IS NOT NULL AND v.email IS NOT NULL")}),
+p AS ({_in_force("bronze_produtos", "id_produto", "v.nome IS NOT NULL AND v.categoria IS NOT NULL AND v.preco > 0 AND NOT isnan(v.preco) AND v.quantidade_estoque >= 0")})
+SELECT t.id_transacao, t.id_cliente, t.id_produto, t.data_transacao, t.status, t.quantidade, t.valor_total,
+       trim(c.segmento_cliente, {_WS}) AS segmento_cliente, upper(trim(c.estado, {_WS})) AS estado, c.carregado_em AS cliente_versao_em,
+       trim(p.categoria, {_WS}) AS categoria, p.preco AS preco_tabela, p.custo, p.carregado_em AS produto_versao_em
+FROM silver_transacoes t LEFT JOIN c USING (id_transacao) LEFT JOIN p USING (id_transacao)"""
+
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT DISTINCT {_day("data_transacao")} AS dia, id_cliente FROM completed)
+SELECT d.dia AS data_venda, count(DISTINCT s.id_cliente) FILTER (s.dia = d.dia) AS ativos_dia,
+       count(DISTINCT s.id_cliente) FILTER (s.dia > d.dia - 7) AS ativos_7_dias, count(DISTINCT s.id_cliente) AS ativos_30_dias
+FROM (SELECT DISTINCT dia FROM s) d JOIN s ON s.dia <= d.dia AND s.dia > d.dia - 30 GROUP BY d.dia"""

@@ -6,12 +6,16 @@ tables under ``root`` are the read-only raw history.
 
 from __future__ import annotations
 
+import datetime as dt
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.params import days_before
 from vitrine.jobs.lake import Lake, latest_notice
 from vitrine.plans import cleanse, loading, reports, synth
+from vitrine.plans.erasure import erase_inactive
 from vitrine.schema import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from vitrine.session import scratch_path
 from vitrine.sources import landing
@@ -138,6 +142,32 @@ def merge_loads_into_silver(spark: SparkSession, root: str) -> DataFrame:
     return store.snapshot("transacoes")
 
 
+def erase_inactive_customers(spark: SparkSession, root: str, inactive_days: int = 365) -> DataFrame:
+    """Take the raw customers over into a lake, erase those inactive for ``inactive_days``, and return the raw table afterwards."""
+    lake = Lake(spark, root)
+    store = _new_lake(spark, root, "erasure")
+    store.commit(store.rewrite_raw(CUSTOMERS, lambda rows: rows)[0])
+    store.write_snapshot("clientes", cleanse.clean_customers(store.raw(CUSTOMERS), lake.now))
+    erase_inactive(spark, store, F.date_sub(lake.as_of, inactive_days), lake.now, publish=False)
+    return store.raw(CUSTOMERS)
+
+
+def expire_versions(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Ten monthly refreshes of the sales table, each followed by a removal of old versions, while a reader stays on the third."""
+    lake = Lake(spark, root)
+    store = _new_lake(spark, root, "expiry")
+    with ExitStack() as reader:
+        for n in range(10):
+            month = dt.datetime(2024 + (n + 3) // 12, (n + 3) % 12 + 1, 1, tzinfo=dt.timezone.utc)
+            store.write_snapshot("transacoes", cleanse.clean_transactions(cleanse.as_of_load(lake.raw_transactions, month), lake.now))
+            store.remove_versions("transacoes", keep)
+            if n == 2:
+                reader.enter_context(store.reading("transacoes"))
+        newest = store.newest_versions("transacoes", keep)
+        rows = [(v, rows.count(), v not in newest) for v, rows in store.stored_versions("transacoes").items()]
+    return spark.createDataFrame(rows, "versao bigint, linhas bigint, so_leitor boolean")
+
+
 # Records per exported file at most, on average; the file count grows with the tables.
 RECORDS_PER_FILE = 5_000
 SYNTH_SEED = 42

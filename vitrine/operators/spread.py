@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_unique(fact: DataFrame, dim: DataFrame, key: str, by: str, how: str = "inner", parts: int = 8) -> DataFrame:
-    """Join on ``key``, where ``dim`` has one row per key, with each key's facts dealt over ``parts`` parts.
+    """Join on ``key``, where ``dim`` has one or a few rows per key, with each key's facts dealt over ``parts`` parts.
 
     A deduplicated dimension is already partitioned by its key, so a plain join
     would put all facts of a key into one task, and Spark could not split it.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.dedup import latest_per_key
+from vitrine.operators.spread import join_unique
 from vitrine.plans import rules
-from vitrine.plans.cleanse import completed
+from vitrine.plans.cleanse import completed, normalize_customer, normalize_product
 from vitrine.schema import CUSTOMERS, ENTITIES, NEWEST_FIRST, PRODUCTS, TRANSACTIONS
 
 _DAY = 86_400_000_000
@@ -81,3 +83,31 @@ def outdated_cleansed_rows(raw: dict[str, DataFrame]) -> DataFrame:
             F.max("usada.carregado_em").alias("usada_em"), F.max("carregado_em").alias("recusada_em"), F.count_distinct("_load_id", "_source_pos").alias("versoes_recusadas"))
             .select(F.lit(entity.section).alias("tabela"), "chave", "usada_em", "recusada_em", "versoes_recusadas"))
     return parts[0].union(parts[1]).union(parts[2])
+
+
+def _in_force(sales: DataFrame, versions: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """``sales`` with ``columns`` (name: name in ``versions``) of the version of ``key`` in force at data_transacao."""
+    newest = latest_per_key(versions, [key, "carregado_em"])
+    by_time, loaded = Window.partitionBy(key).orderBy("carregado_em"), F.col("carregado_em")
+    periods = newest.select(key, *(F.col(c).alias(name) for name, c in columns.items()),
+                            F.when(F.lag(loaded).over(by_time).isNotNull(), loaded).alias("_de"), F.lead(loaded).over(by_time).alias("_ate"))
+    # The periods of a key cover all time, so each sale meets exactly one of them.
+    at = F.col("data_transacao")
+    return (join_unique(sales, periods, key, by="id_transacao", how="left")
+            .where((F.col("_de").isNull() | (F.col("_de") <= at)) & (F.col("_ate").isNull() | (at < F.col("_ate")))).drop("_de", "_ate"))
+
+
+def sales_as_sold(raw_customers: DataFrame, raw_products: DataFrame, tx: DataFrame) -> DataFrame:
+    """Every cleansed sale with the customer and product details that were in force when it was made.
+
+    In force is the newest valid version loaded up to the sale, or the first one
+    if all came later. Loads after a sale therefore never change it. Keys without
+    a valid version keep their sales, with null details.
+    """
+    sales = tx.select("id_transacao", "id_cliente", "id_produto", "data_transacao", "status", "quantidade", "valor_total")
+    customers = normalize_customer(raw_customers.where(rules.valid_customer()))
+    products = normalize_product(raw_products.where(rules.valid_product()))
+    sales = _in_force(sales, customers, "id_cliente", {"segmento_cliente": "segmento_cliente", "estado": "estado", "cliente_versao_em": "carregado_em"})
+    sales = _in_force(sales, products, "id_produto", {"categoria": "categoria", "preco_tabela": "preco", "custo": "custo", "produto_versao_em": "carregado_em"})
+    return sales.select("id_transacao", "id_cliente", "id_produto", "data_transacao", "status", "quantidade", "valor_total", "segmento_cliente", "estado",
+                        "cliente_versao_em", "categoria", "preco_tabela", "custo", "produto_versao_em")

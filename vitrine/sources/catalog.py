@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.schema import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS, Entity
 from vitrine.sources.raw import table_path
 from vitrine.sources.report_views import REPORT_VIEWS
-from vitrine.sources.store import Lakehouse
+from vitrine.sources.store import Lakehouse, absorbed_table
 
 RAW_LAYER, CLEAN_LAYER, REPORT_LAYER = "bronze", "silver", "analytics"
 # Table names inside the raw and the cleansed layer.
@@ -24,25 +24,30 @@ def _files(kind: str, path: str) -> str:
     return f"{kind}.`{path.replace('`', '``')}`"
 
 
+def _current(lake: Lakehouse, table: str) -> str:
+    """Source and condition that read the version of ``table`` that the newest commit names; only its folder is read."""
+    newest = (f"SELECT max(CAST(split_part(value, ' ', 2) AS INT)) FROM {_files('text', lake.commits_dir)} "
+              f"WHERE split_part(value, ' ', 1) = '{table}'")
+    return f"{_files('parquet', lake.snapshot_dir(table))} WHERE v = ({newest})"
+
+
 def _raw_view(lake: Lakehouse, entity: Entity) -> str | None:
-    """The whole raw history: the rows the lake started from and those of committed loads."""
-    columns, parts = ", ".join(entity.raw_columns), []
-    if lake.history_root is not None:
+    """The whole raw history: the rows the lake started from, or their rewritten form, and those of committed loads."""
+    columns, parts, absorbed = ", ".join(entity.raw_columns), [], ""
+    if lake.complete_version(entity.table):
+        parts.append(f"SELECT {columns} FROM {_current(lake, entity.table)}")
+        absorbed = f" AND _load_id NOT IN (SELECT _load_id FROM {_current(lake, absorbed_table(entity))})"
+    elif lake.history_root is not None:
         parts.append(f"SELECT {columns} FROM {_files('parquet', table_path(lake.history_root, entity.table))}")
-    if lake.exists(lake.manifest_dir) and lake.exists(lake.raw_dir(entity)):
+    if lake.loaded(entity) is not None:
         parts.append(f"SELECT {columns} FROM {_files('parquet', lake.raw_dir(entity))} "
-                     f"WHERE _load_id IN (SELECT _load_id FROM {_files('parquet', lake.manifest_dir)} WHERE _load_id IS NOT NULL)")
+                     f"WHERE _load_id IN (SELECT _load_id FROM {_files('parquet', lake.manifest_dir)} WHERE _load_id IS NOT NULL{absorbed})")
     return " UNION ALL ".join(parts) or None
 
 
 def _clean_view(lake: Lakehouse, table: str) -> str | None:
-    """The version that the newest commit names; only its folder is read."""
     current = lake.snapshot(table)
-    if current is None:
-        return None
-    newest = (f"SELECT max(CAST(split_part(value, ' ', 2) AS INT)) FROM {_files('text', lake.commits_dir)} "
-              f"WHERE split_part(value, ' ', 1) = '{table}'")
-    return f"SELECT {', '.join(current.columns)} FROM {_files('parquet', lake.snapshot_dir(table))} WHERE v = ({newest})"
+    return None if current is None else f"SELECT {', '.join(current.columns)} FROM {_current(lake, table)}"
 
 
 def publish_layers(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> list[str]:
