@@ -83,3 +83,15 @@ def test_tables_and_reports_ignore_arrival_order_and_survive_a_crash(spark, tmp_
     stock = reports.inventory_status(current.cleansed(PRODUCTS), got, DAY)
     assert_same(stock, reports.inventory_status(products, tx, DAY).toPandas(), key=["id_produto"])
     assert {r.id_produto: (r.nome, r.vendido_ultimos_30_dias) for r in stock.collect()} == {"P1": ("uno", 3), "P2": ("two", 4)}
+
+
+def test_loads_of_one_batch_are_told_apart(spark, tmp_path):
+    folder, log = str(tmp_path / "sales"), scratch_path(spark, "current")
+    _all(spark, TRANSACTIONS, SALES).coalesce(1).write.parquet(folder)
+    sales.start_current_tables({TRANSACTIONS: sales.raw_stream(spark, TRANSACTIONS, folder)}, log, str(tmp_path / "ckpt")).awaitTermination(600)
+    assert len([d for d in os.listdir(log) if d.startswith("lote=")]) == 1
+    for n in range(1, len(SALES) + 1):
+        want = cleanse.clean_transactions(_all(spark, TRANSACTIONS, SALES[:n]), NOW)
+        got = sales.CurrentTables(spark, log).cleansed(TRANSACTIONS, NOW, until=SALES[n - 1][0][9])
+        assert_same(got, want.toPandas(), key=["id_transacao"])
+        assert_same(reports.daily_sales(got), reports.daily_sales(want).toPandas(), key=["data_venda"])

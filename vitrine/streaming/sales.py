@@ -1,10 +1,14 @@
 """Cleansed tables and reports kept current while raw rows stream in.
 
-Spark's own stream state holds the newest valid version of every key. Each
-micro-batch appends the versions that changed to a log, and the tables and
-reports are read from the log's newest version of each key. Rows may therefore
-arrive in any order and however late, and a batch that is repeated after a crash
-replaces what it had written before.
+Spark's own stream state holds the newest valid version that each load has of
+every key. Each micro-batch appends the versions that changed to a log, and the
+tables and reports are read from the log's newest version of each key. Rows may
+therefore arrive in any order and however late, and a batch that is repeated
+after a crash replaces what it had written before.
+
+A micro-batch takes as many loads as have arrived, so that catching up does not
+cost one batch for each. The log still tells them apart: the tables can be read
+as they stood after any load.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vitrine.functions.params import Instant
+from vitrine.functions.params import Instant, timestamp_param
 from vitrine.plans import cleanse, rules
 from vitrine.plans.cleanse import completed
 from vitrine.schema import CUSTOMERS, NEWEST_FIRST, PRODUCTS, TRANSACTIONS, Entity
@@ -35,15 +39,15 @@ def raw_stream(spark: SparkSession, entity: Entity, folder: str, files_per_trigg
 
 
 def newest_versions(streams: dict[Entity, DataFrame]) -> DataFrame:
-    """The newest valid version of each key of the streams, as one stream with a column for every entity."""
+    """The newest valid version of each key in each load, as one stream with a column for every entity."""
     parts = None
     for entity, rows in streams.items():
         row = F.struct(*entity.raw_columns)
         columns = [(row if e is entity else F.lit(None).cast(StructType.fromDDL(e.raw_ddl))).alias(e.section) for e in streams]
-        part = rows.where(RULES[entity][0]()).select(F.lit(entity.section).alias("secao"), F.col(entity.key).alias("chave"),
+        part = rows.where(RULES[entity][0]()).select(F.lit(entity.section).alias("secao"), F.col(entity.key).alias("chave"), "carregado_em",
                                                      F.struct(*NEWEST_FIRST).alias("ordem"), F.struct(*columns).alias("versao"))
         parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy("secao", "chave").agg(F.max_by("versao", "ordem").alias("versao")).select("secao", "versao.*")
+    return parts.groupBy("secao", "chave", "carregado_em").agg(F.max_by("versao", "ordem").alias("versao")).select("secao", "carregado_em", "versao.*")
 
 
 class CurrentTables:
@@ -52,10 +56,12 @@ class CurrentTables:
     def __init__(self, spark: SparkSession, log: str):
         self.spark, self.log = spark, log
 
-    def cleansed(self, entity: Entity, now: Instant | None = None) -> DataFrame:
-        """The cleansed table of ``entity`` over all rows that have arrived."""
-        versions = self.spark.read.parquet(self.log).where(F.col("secao") == entity.section).select(f"{entity.section}.*")
-        return RULES[entity][1](versions, now)
+    def cleansed(self, entity: Entity, now: Instant | None = None, until: Instant | None = None) -> DataFrame:
+        """The cleansed table of ``entity`` over all rows that have arrived, or over those of the loads up to ``until``."""
+        versions = self.spark.read.parquet(self.log).where(F.col("secao") == entity.section)
+        if until is not None:
+            versions = versions.where(F.col("carregado_em") <= timestamp_param(until))
+        return RULES[entity][1](versions.select(f"{entity.section}.*"), now)
 
 
 def start_current_tables(streams: dict[Entity, DataFrame], log: str, checkpoint: str, available_now: bool = True,
