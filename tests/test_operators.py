@@ -85,6 +85,12 @@ def test_join_unique_spreads_a_hot_key_and_keeps_every_row(spark, how):
     assert "_part" in joined._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1]
 
 
+def test_join_unique_gathers_no_dimension_on_the_driver(spark):
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "key string, v int")
+    joined = join_unique(spark.range(10).withColumn("key", F.lit("a")), dim, "key", "id", "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     rows = [(f"n{i:03}", f"l{i + j}") for i in range(60) for j in (0, 1)]
     found = connected_components(spark.createDataFrame(rows, "n string, l string"), "n", "l").collect()

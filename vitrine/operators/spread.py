@@ -14,7 +14,10 @@ def join_unique(fact: DataFrame, dim: DataFrame, key: str, by: str, how: str = "
     Here every dimension row is repeated once per part. A part follows from the
     column ``by``, which should tell the facts of a key apart, so a repeated task
     deals the same way. ``how`` is "inner" or "left".
+
+    Spark guesses the size of ``dim`` without its repetition, and would gather
+    large dimensions on the driver to broadcast them; so the join is a merge join.
     """
     part = F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")
-    repeated = dim.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    repeated = dim.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     return fact.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
