@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from tests.test_streaming import NOW, SALES
 from vitrine.jobs import lakehouse, lakehouse_sql
 from vitrine.jobs.lake import Lake, latest_notice
-from vitrine.plans import loading
+from vitrine.plans import cleanse, loading
 from vitrine.plans.erasure import erase_inactive
-from vitrine.schema import CUSTOMERS
+from vitrine.schema import CUSTOMERS, TRANSACTIONS
 from vitrine.session import scratch_path
 from vitrine.sources.catalog import read_table
 from vitrine.sources.store import Lakehouse
@@ -79,3 +80,12 @@ def test_a_reader_keeps_its_version_until_it_ends(spark):
     assert set(store.stored_versions("t")) == {4, 5} and store.exists(under_way) and store.snapshot("t").count() == 4
     with pytest.raises(ValueError):
         store.remove_versions("t", keep=0)
+
+
+def test_sales_as_of_any_load_come_from_one_pass(spark):
+    """Sales made up for the test: re-sent, rejected and repeated versions."""
+    rows = spark.createDataFrame([row for load in SALES for row in load], TRANSACTIONS.raw_ddl)
+    periods = cleanse.transaction_periods(rows)
+    for cutoff in [SALES[0][0][9] - dt.timedelta(days=1), *(load[0][9] for load in SALES)]:
+        want = cleanse.clean_transactions(cleanse.as_of_load(rows, cutoff), NOW)
+        assert_same(cleanse.transactions_as_of(periods, cutoff, NOW), want.toPandas(), key=["id_transacao"])
