@@ -40,6 +40,13 @@ def test_pair_counts_match_brute_force(spark, heavy_size, min_groups):
     assert got == _brute_pairs(rows, min_groups)
 
 
+def test_pairs_are_formed_once_beside_a_heavy_group(spark):
+    rows = [("hot", f"i{k}") for k in range(10)] + [(f"g{k}", f"i{k % 3 + j}") for k in range(6) for j in (0, 1)]
+    pairs = pair_counts(spark.createDataFrame(rows, "g string, i string"), "g", "i", 3, 5)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count(" AS _light#") == 1
+    assert {(r["item_a"], r["item_b"]): r["groups"] for r in pairs.collect()} == _brute_pairs(rows, 3)
+
+
 def test_connected_components_chain_and_star(spark):
     # a-b share x, b-c share y, c-d share z (a chain); e alone; f-g-h share w (a star)
     rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "z"), ("d", "z"),
