@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.llm import quality
 from vitrine.llm.byte_bpe import ByteBPE, decode_ids, encode_texts
 from vitrine.llm.language_id import ByteTagger, train, with_language
 from vitrine.llm.mixing import mix_sources
@@ -106,6 +107,22 @@ def test_quality_figures_equal_plain_count(docs):
         assert not (row.base_failed and row.kept)
 
 
+def test_quality_table_does_not_grow_with_the_corpus(docs):
+    trusted = docs.where("doc_id % 2 = 0").select("doc_id")
+    more = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 200))
+    assert len(quality.log_ratios(more, trusted)) == len(quality.log_ratios(docs, trusted)) == quality.BUCKETS
+
+
+def test_quality_scores_equal_plain_counts(docs):
+    words = [WORD.findall(t or "") for t in _texts()]
+    features = [[*w, *zip(w, w[1:], strict=False)] for w in words]  # far fewer than buckets, so hardly any two share one
+    every, good = (Counter(f for part in features[::step] for f in part) for step in (1, 2))
+    share = good.total() / every.total()
+    ratio = {f: np.log((good[f] / share + quality.SMOOTHING) / (n + quality.SMOOTHING)) for f, n in every.items()}
+    got = {r.doc_id: r.score for r in rule_quality(docs, docs.where("doc_id % 2 = 0")).collect()}
+    assert got == pytest.approx({i: sum(ratio[f] for f in part) / max(1, len(part)) for i, part in enumerate(features)}, abs=0.05)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_quality_verdicts_hold_as_the_corpus_grows(spark, data_dir, size):
     docs, labels = (read_table(spark, os.path.join(data_dir, size), name) for name in ("documents", "labels"))

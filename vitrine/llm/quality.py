@@ -1,59 +1,64 @@
 """Quality rules for texts: countable rules and a log-likelihood ratio against a trusted sample.
 
-Words and pairs of neighbouring words are hashed into buckets, whose number
-grows with the corpus so that rare words keep buckets of their own kind. Two
-multinomials over the buckets are counted, one over the trusted documents and
-one over the whole corpus. A document's score is the sum of its buckets' log
-ratios, divided by their number, so length does not matter. A document is kept
-if its score reaches a fixed threshold; nothing is drawn at random.
+Words and pairs of neighbouring words are hashed into a fixed number of buckets.
+Two multinomials over the buckets are counted, one over the trusted documents
+and one over the whole corpus. As the corpus grows, a bucket's shares of both
+settle, and with them its log ratio, so one table of bounded size and one fixed
+threshold serve every corpus. Buckets with few words are drawn towards a ratio
+of one. A document's score is the mean log ratio of its buckets, so length does
+not matter. A document is kept if its score reaches the threshold; nothing is
+drawn at random.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import SPACES, grams, let, words
-from vitrine.llm.tables import join_small, stored
+from vitrine.llm.tables import join_small
 
-#: One bucket for so many characters of text, and the number that small corpora have.
-BUCKET_CHARS, LEAST_BUCKETS = 128, 1 << 12
-#: Ratios gathered at a time, so that no task sorts the whole table.
-_CHUNK = 1 << 12
+BUCKETS = 1 << 16
+#: Words that every bucket has on top, in the same proportion of trusted ones as the corpus.
+SMOOTHING = 10
 SYMBOLS = "#*$%&|<>"
-MIN_SCORE = -0.12
+MIN_SCORE = -0.135
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """In proportion to the length of all texts, which new words and word pairs never outgrow."""
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(LEAST_BUCKETS, chars // BUCKET_CHARS)
+def _features(keys: Column) -> Column:
+    """Keys of all words and of all pairs of neighbouring words."""
+    return F.concat(keys, grams(keys, 2))
 
 
-def _features(tokens: Column, buckets: int) -> Column:
-    """Buckets of all words and of all pairs of neighbouring words."""
-    keys = F.transform(tokens, lambda w: F.xxhash64(w))
-    return let(keys, lambda k: F.transform(F.concat(k, grams(k, 2)), lambda x: F.pmod(x, F.lit(buckets)).cast("int")))
+def _bucket(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
-    """One row: the array of log(trusted share / corpus share) by bucket.
+def _word_keys(tokens: Column) -> Column:
+    return F.transform(tokens, lambda w: F.xxhash64(w))
 
-    ``trusted`` has the doc_id of every trusted document. Buckets are smoothed by
-    one count. Without trusted documents every ratio is near zero.
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """log(trusted share / corpus share) of each bucket.
+
+    ``trusted`` has the doc_id of every trusted document. Without trusted
+    documents every ratio is zero.
     """
     marked = join_small(docs.select("doc_id", "text"), trusted.select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
-    counts = stored(marked.select(F.explode(_features(words(F.coalesce("text", F.lit(""))), buckets)).alias("bucket"), "_trusted")
-                    .groupBy("bucket").agg(F.count("*").alias("all"), F.count("_trusted").alias("good")), "buckets")
-    n_all, n_good = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    keys = let(_word_keys(words(F.coalesce("text", F.lit("")))), _features)
+    counts = (marked.select(F.explode(keys).alias("key"), "_trusted").groupBy(_bucket(F.col("key")).alias("bucket"))
+              .agg(F.count("*").alias("all"), F.count("_trusted").alias("good")).toPandas())
+    every, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    every[counts["bucket"]], good[counts["bucket"]] = counts["all"], counts["good"]
+    if not good.any():
+        return [0.0] * BUCKETS
+    return np.log((good * (every.sum() / good.sum()) + SMOOTHING) / (every + SMOOTHING)).tolist()
 
-    def ratio(good: Column, every: Column) -> Column:
-        return (F.log((good + 1) / F.lit(n_good + buckets)) - F.log((every + 1) / F.lit(n_all + buckets))).cast("float")
 
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
-    chunks = every.groupBy(F.floor(F.col("bucket") / _CHUNK).alias("chunk")).agg(
-        F.array_sort(F.collect_list(F.struct("bucket", ratio(F.col("good"), F.col("all")).alias("ratio"))))["ratio"].alias("ratios"))
-    return chunks.agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ratios")))["ratios"]).alias("ratios"))
+def _count(text: Column, characters: str) -> Column:
+    """How many of the characters are in the text."""
+    return len(characters) * F.length(text).cast("long") - sum(F.length(F.replace(text, F.lit(c))) for c in characters)
 
 
 def _repeated_words(keys: Column) -> Column:
@@ -76,20 +81,18 @@ def rule_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCO
     blank text has no words, fails the base rules and scores zero.
     """
     text = F.coalesce("text", F.lit(""))
-    buckets = bucket_count(docs)
-    has_word = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-
-    def figures(w: Column) -> Column:
-        score = let(F.col("_ratios"), lambda r: let(_features(w, buckets), lambda f: F.when(F.size(f) > 0, F.aggregate(
-            f, F.lit(0.0), lambda total, b: total + F.get(r, b)) / F.size(f)).otherwise(0.0)))
-        return F.struct(F.size(w).cast("long").alias("n_words"),
-                        let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("n_repeat_words"),
-                        score.alias("score"))
-
-    base = docs.withColumn("_ratios", log_ratios(docs, trusted, buckets).scalar()).withColumns({
-        "_f": let(words(text), figures),
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+    ratios = docs.sparkSession.createDataFrame([(log_ratios(docs, trusted),)], "ratios array<double>").scalar()
+    has_word = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+
+    def figures(keys: Column) -> Column:
+        score = let(F.col("_ratios"), lambda r: let(_features(keys), lambda f: F.when(F.size(f) > 0, F.aggregate(
+            f, F.lit(0.0), lambda total, key: total + F.get(r, _bucket(key))) / F.size(f)).otherwise(0.0)))
+        return F.struct(F.size(keys).cast("long").alias("n_words"), _repeated_words(keys).cast("long").alias("n_repeat_words"), score.alias("score"))
+
+    base = docs.withColumn("_ratios", ratios).withColumns({
+        "_f": let(_word_keys(words(text)), figures),
+        "word_chars": F.length(text).cast("long") - _count(text, SPACES),
+        "n_symbols": _count(text, SYMBOLS),
         "n_dup_lines": let(has_word, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     })
     base = base.withColumns({c: F.col(f"_f.{c}") for c in ("n_words", "n_repeat_words", "score")}).drop("_f", "_ratios")
