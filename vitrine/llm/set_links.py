@@ -6,9 +6,11 @@ give each set a point: a short binary sketch from which a pair can be ruled out.
 Groups of copies are settled first: every set is compared with one pivot of its
 cell. Only cells that still hold more than one class are then searched in full,
 in tiles of bounded size. Of cells with the same members one is searched. A tile
-first finds the sets with any near point of another class. Their whole shingle
-sets then meet in the same tile, which gives the links that join classes there,
-never more than it has sets.
+first finds the pairs of near points of different classes. Near sets meet in many
+cells, so these pairs are collected, and each is checked once on its whole shingle
+sets. A tile with very many of them names its sets instead: the whole sets then
+meet in that tile, which gives the links that join classes there, never more than
+it has sets.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from vitrine.llm.words import mix, shingle_sets, slices, split_words
 BLOCK, LEAST = 1 << 19, 256
 #: Pairs that are tested at once.
 _PAIRS = 2048
+#: A tile gives its near pairs one by one if it has at most so many for each of its near sets.
+FEW = 8
 
 #: (points a, points b, sizes a, sizes b) -> whether each pair may be similar enough.
 PairTest = Callable[[list[bytes], list[bytes], np.ndarray, np.ndarray], np.ndarray]
@@ -91,11 +95,19 @@ def _pairs(rows: pa.Table, search: TileSearch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_near(search: TileSearch):
-    """The rows of a tile that have a near point of another class."""
+    """The near pairs of different classes in a tile (set_key, other), or the rows of all sets in them if the pairs are too many."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tiles(batches):
             if len(rows) > 1:
-                yield from rows.take(np.unique(np.concatenate(_pairs(rows, search)))).combine_chunks().to_batches()
+                x, y = _pairs(rows, search)
+                held = np.unique(np.concatenate((x, y)))
+                if len(x) > FEW * len(held):
+                    near = rows.take(held).append_column("other", pa.nulls(len(held), pa.int64()))
+                else:
+                    key = rows["set_key"].to_numpy()
+                    near = pa.table({c.name: pa.nulls(len(x), c.type) for c in rows.schema} | {
+                        "set_key": np.minimum(key[x], key[y]), "other": np.maximum(key[x], key[y])})
+                yield from near.combine_chunks().to_batches()
     return run
 
 
@@ -133,17 +145,23 @@ def whole_sets(keys: DataFrame, points: DataFrame, texts: DataFrame, width: int)
     return sets
 
 
+def _side(df: DataFrame, s: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs whose whole sets are similar enough."""
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+            .where((100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))).select("a", "b"))
+
+
 def confirmed(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int, test: PairTest) -> DataFrame:
     """The (a, b) pairs, few for each set, whose sets really are similar enough, stored."""
-    def side(df: DataFrame, s: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(s if c == "set_key" else f"{c}_{s}") for c in df.columns])
-
     at = points.select("set_key", "size", "point")
-    near = stored(pairs.join(side(at, "a"), "a").join(side(at, "b"), "b").mapInArrow(_near(test), "a long, b long"), "near")
+    near = stored(pairs.join(_side(at, "a"), "a").join(_side(at, "b"), "b").mapInArrow(_near(test), "a long, b long"), "near")
     sets = whole_sets(near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), points, texts, width)
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    links = stored(near.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-                   .where((100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))).select("a", "b"), "links")
+    links = stored(_alike(near, sets, percent), "links")
     discard(near, sets)
     return links
 
@@ -181,11 +199,14 @@ def joining_links(rows: DataFrame, points: DataFrame, texts: DataFrame, width: i
     def together(df: DataFrame) -> DataFrame:
         return df.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
 
-    near = stored(together(tiled).mapInArrow(_with_near(search), columns), "near")
-    marks = near.groupBy("cell", "tile").agg(F.bit_xor(F.xxhash64("set_key")).alias("mark"), F.count("*").alias("n"))
+    near = stored(together(tiled).mapInArrow(_with_near(search), f"{columns}, other long"), "near")
+    pairs = near.where("other is not null").select(F.col("set_key").alias("a"), F.col("other").alias("b")).distinct()
+    crowded = near.where("other is null").drop("other")
+    marks = crowded.groupBy("cell", "tile").agg(F.bit_xor(F.xxhash64("set_key")).alias("mark"), F.count("*").alias("n"))
     once = marks.groupBy("mark", "n").agg(F.min(F.struct("cell", "tile")).alias("c")).select("c.*")
-    sets = whole_sets(near.select("set_key").distinct(), points, texts, width)
-    links = stored(together(near.join(once, ["cell", "tile"]).join(sets, "set_key")).mapInArrow(_joining(search, percent), "a long, b long"), "links")
+    sets = whole_sets(near.select(F.explode(F.array("set_key", "other")).alias("set_key")).where("set_key is not null").distinct(), points, texts, width)
+    met = together(crowded.join(once, ["cell", "tile"]).join(sets, "set_key")).mapInArrow(_joining(search, percent), "a long, b long")
+    links = stored(_alike(pairs, sets, percent).union(met), "links")
     discard(near, sets)
     return links
 

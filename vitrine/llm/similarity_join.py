@@ -17,6 +17,7 @@ surviving boxes, and at last the shingle sets themselves.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,21 +39,28 @@ _PAIRS = 1 << 13
 
 
 def _point(shingles: np.ndarray) -> bytes:
-    """How many shingles of a set fall into each group, one byte a count.
+    """How many shingles of a set fall into each group, one byte a count, packed.
 
     Large sets have two, four or more times as many groups, so that their counts
-    stay small enough to tell them apart.
+    stay small enough to tell them apart. Most counts are small, so the code of
+    each takes about two bits; a point is sent to every cell that its set lies in.
     """
     groups = GROUPS
     while 2 * groups < len(shingles):
         groups *= 2
     while (counts := np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)).max() > 255:
         groups *= 2
-    return counts.astype(np.uint8).tobytes()
+    packer = zlib.compressobj(1, wbits=-9, memLevel=4, strategy=zlib.Z_HUFFMAN_ONLY)
+    return packer.compress(counts.astype(np.uint8).tobytes()) + packer.flush()
+
+
+def _counts(points: list[bytes]) -> list[bytes]:
+    """Unpacked points, one byte a count."""
+    return [zlib.decompress(p, wbits=-9) for p in points]
 
 
 def _folded(point: bytes, groups: int = GROUPS) -> np.ndarray:
-    """The counts of a point in fewer groups."""
+    """The counts of an unpacked point in fewer groups."""
     return np.frombuffer(point, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.int32)
 
 
@@ -94,8 +102,8 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(a, b).sum(axis=-1, dtype=np.int64)
 
 
-def pair_test(percent: int):
-    """Test for rows of pairs, by their points in as many groups as both have."""
+def _point_test(percent: int):
+    """Test for rows of pairs, by their unpacked points in as many groups as both have."""
     def test(a: list[bytes], b: list[bytes], size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         groups = [min(len(x), len(y)) for x, y in zip(a, b, strict=True)]
         shared = np.array([_overlap(_folded(x, n), _folded(y, n)) for x, y, n in zip(a, b, groups, strict=True)], np.int64)
@@ -103,11 +111,18 @@ def pair_test(percent: int):
     return test
 
 
+def pair_test(percent: int):
+    """Test for rows of pairs, by their points in as many groups as both have."""
+    test = _point_test(percent)
+    return lambda a, b, size_a, size_b: test(_counts(a), _counts(b), size_a, size_b)
+
+
 def tile_search(percent: int):
     """Search for the near pairs of a tile: through the tree, then by points in as many groups as both have."""
-    test = pair_test(percent)
+    test = _point_test(percent)
 
     def search(points: list[bytes], size: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = _counts(points)
         x, y = near_points(np.stack([_folded(p) for p in points]), size, label, percent)
         fine = np.array([len(p) > GROUPS for p in points])
         near = ~(fine[x] & fine[y])
