@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gc
 import os
 import random
 import re
@@ -9,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +250,20 @@ def test_warc_records_read_back(spark):
     assert "http-header: Server: x" in rows[0].content and "outlink: /l" in rows[0].content
 
 
+def test_workers_forget_a_vocabulary_that_other_tasks_do_not_need(spark, tmp_path):
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"".join(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256)))
+
+    def coders(batches):
+        gc.collect()
+        held = sum(type(x).__name__ == "ByteBPE" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.record_batch([pa.array([held] * len(batch))], ["held"])
+
+    encode_texts(spark.createDataFrame([("abc",)] * 8, "text string"), str(ranks)).collect()
+    assert {r.held for r in spark.range(0, 64, 1, 8).mapInArrow(coders, "held long").collect()} == {0}
+
+
 def test_fingerprints_share_long_passages(spark):
     passage = " ".join(f"p{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"a b c {passage} d"), (2, f"{passage} z y"), (3, ""), (4, None), (5, "a b")], "doc_id long, text string")

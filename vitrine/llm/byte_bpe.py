@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -128,10 +128,19 @@ class ByteBPE:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _coder(table: bytes, pattern: str = SPLIT_PATTERN) -> ByteBPE:
-    """One coder for each vocabulary and Python worker."""
-    return ByteBPE(table, pattern)
+class SharedCoder:
+    """A vocabulary to broadcast. Each Python worker makes its coder once.
+
+    The coder and all that it remembers belong to the broadcast value, so a worker
+    gives their memory back when it turns to tasks that do not encode.
+    """
+
+    def __init__(self, table: bytes, pattern: str = SPLIT_PATTERN):
+        self.table, self.pattern = table, pattern
+
+    @cached_property
+    def coder(self) -> ByteBPE:
+        return ByteBPE(self.table, self.pattern)
 
 
 def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -147,10 +156,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     and sent to the executors, which need no access to its path.
     """
     with open(ranks_path, "rb") as file:
-        table = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(SharedCoder(file.read(), pattern))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(table.value, pattern)
+        coder = shared.value.coder
         for batch in batches:
             for part in slices(batch):
                 ids = [np.array(coder.encode(text or ""), np.int32) for text in part.column("text").to_pylist()]
@@ -166,10 +175,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with a column decoded (binary): the bytes that token_ids stand for; null ids give none."""
     with open(ranks_path, "rb") as file:
-        table = encoded.sparkSession.sparkContext.broadcast(file.read())
+        shared = encoded.sparkSession.sparkContext.broadcast(SharedCoder(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(table.value)
+        coder = shared.value.coder
         for batch in batches:
             column = batch.column("token_ids")
             ids = column.flatten().to_numpy().tolist()
