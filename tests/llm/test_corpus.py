@@ -19,7 +19,7 @@ from vitrine.llm import quality
 from vitrine.llm.byte_bpe import ByteBPE, decode_ids, encode_texts
 from vitrine.llm.language_id import ByteTagger, train, with_language
 from vitrine.llm.mixing import mix_sources
-from vitrine.llm.neural_lm import score_texts
+from vitrine.llm.neural_lm import SHARED, LogBilinear, Places, score_texts
 from vitrine.llm.quality import rule_quality
 from vitrine.llm.sharding import shard_texts, smallest_capacity
 from vitrine.llm.similarity_join import distinct_texts, near_points, similar_texts
@@ -238,6 +238,24 @@ def test_language_model_beats_word_frequencies(spark):
     assert rows[401].base_score == pytest.approx(2 * np.log10(0.1 / (36360 + 2.2)) + np.log10(360.1 / (36360 + 2.2)))
 
 
+def test_model_probabilities_of_all_places_sum_to_one():
+    rng = np.random.default_rng(1)
+    rest = rng.integers(0, 50, SHARED)
+    model = LogBilinear(Places(np.sort(rng.integers(0, 1 << 62, 700)), rng.integers(50, 5000, 700), rest, rest // 2))
+    n = len(model.places.share)
+    context = np.repeat(rng.integers(0, n + 1, (3, 1)), n, axis=1)
+    assert np.exp(model.log_probabilities(context, np.arange(n)).astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_model_tells_less_common_words_by_their_neighbours(spark):
+    # 3,000 made-up words in pairs: the second word of a pair always follows the first.
+    rng = random.Random(3)
+    made = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(1500), k=300)), i % 10 == 0) for i in range(600)]
+    held = score_texts(spark.createDataFrame(made, "doc_id long, text string, held_out boolean")).where("held_out").agg(
+        (F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).alias("gain")).first()
+    assert held.gain > 0.2
+
+
 def test_warc_records_read_back(spark):
     page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<title>T</title><script>no</script><p>A &amp; b</p><a href='/l'>c</a>"
     rows = derivatives(spark.createDataFrame([("<urn:1>", "http://a.example", "2025-01-01T00:00:00Z", page), (None, None, None, None)],
